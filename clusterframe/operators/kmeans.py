@@ -306,3 +306,96 @@ def final_assignment_stats(assigned: DataFrame, k: int) -> DataFrame:
         F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"),
         F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"),
     )
+
+
+# ------------------------------------------------------ several fits at once
+
+
+@dataclass
+class ModelSpec:
+    """One fit in a batch of fits over the same points.
+
+    ``dims`` picks feature positions (all when None); ``where`` is a SQL
+    predicate restricting the rows the model sees.
+    """
+
+    init: list[list[float]]
+    tol: float = 0.01
+    max_iter: int = 100
+    dims: list[int] | None = None
+    where: str | None = None
+
+
+def _model_columns(specs: dict, centers: dict, features_col: str):
+    """Per model: an optional sub-vector column and a nullable struct of its nearest cluster."""
+    out = []
+    x = F.col(features_col)
+    for j, key in enumerate(specs):
+        spec = specs[key]
+        if spec.dims is None:
+            name, sub = features_col, None
+        else:
+            name, sub = f"_m{j}", F.array(*[x[i] for i in spec.dims])
+        near = nearest_center(name, centers[key])
+        s = F.struct(F.lit(j).alias("model"), near.alias("near"), F.col(name).alias("x"))
+        cond = F.expr(spec.where) if spec.where else F.lit(True)
+        out.append((name, sub, F.when(cond, s)))
+    return out
+
+
+def multi_assign(points: DataFrame, specs: dict, centers: dict, features_col: str = "features",
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """``model, cluster, sq_dist, x`` (+ ``keep``) for every (model, point) the model sees.
+
+    All models are evaluated in one projection and stacked with ``inline``, so
+    one scan serves every model.
+    """
+    cols = _model_columns(specs, centers, features_col)
+    pre = points.select(*keep, features_col, *[sub.alias(name) for name, sub, _ in cols if sub is not None])
+    stacked = F.filter(F.array(*[s for _, _, s in cols]), lambda s: s.isNotNull())
+    rows = pre.select(*keep, F.inline(stacked))
+    return rows.select(
+        *keep,
+        F.col("model"),
+        F.col("near.cluster").alias("cluster"),
+        F.col("near.sq_dist").alias("sq_dist"),
+        F.col("x"),
+    )
+
+
+def fit_many(points: DataFrame, specs: dict, features_col: str = "features") -> dict:
+    """Run several independent Lloyd fits, advancing all active ones in one pass per iteration.
+
+    Returns ``{key: KMeansFit}``; each model stops by its own rule.
+    """
+    keys = list(specs)
+    for key in keys:
+        specs[key].init = check_centers(specs[key].init)
+    history = {key: [specs[key].init] for key in keys}
+    shifts: dict = {key: [] for key in keys}
+    active = list(keys)
+    while active:
+        sub = {key: specs[key] for key in active}
+        cur = {key: history[key][-1] for key in active}
+        rows = multi_assign(points, sub, cur, features_col)
+        width = max(len(c[0]) for c in cur.values())
+        agg = rows.groupBy("model", "cluster").agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), i)).alias(f"s{i}") for i in range(width)]
+        )
+        stats: dict = {key: {} for key in active}
+        for r in agg.collect():
+            key = active[r["model"]]
+            d = len(cur[key][0])
+            stats[key][r["cluster"]] = (r["n"], [r[f"s{i}"] for i in range(d)])
+        still = []
+        for key in active:
+            new, shift = step(cur[key], stats[key])
+            history[key].append(new)
+            shifts[key].append(shift)
+            if not (shift <= specs[key].tol or len(shifts[key]) >= specs[key].max_iter):
+                still.append(key)
+        active = still
+    return {
+        key: KMeansFit(tol=specs[key].tol, max_iter=specs[key].max_iter, history=history[key], shifts=shifts[key])
+        for key in keys
+    }

@@ -36,13 +36,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/clusterframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     Used to cut lineage before iterative work: every pass of a fit then scans
     the written table instead of recomputing scans, casts and de-duplication,
-    and a lost executor only costs a re-read of the written files.
+    and a lost executor only costs a re-read of the written files.  With
+    ``partition_by`` each value gets its own folder, so filters on it prune files.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
