@@ -399,3 +399,61 @@ def fit_many(points: DataFrame, specs: dict, features_col: str = "features") ->
         key: KMeansFit(tol=specs[key].tol, max_iter=specs[key].max_iter, history=history[key], shifts=shifts[key])
         for key in keys
     }
+
+
+# ------------------------------------------------------------- resumable fit
+
+
+def _history_rows(spark: SparkSession, t: int, centers: list[list[float]]) -> DataFrame:
+    return spark.createDataFrame([(t, i, c) for i, c in enumerate(centers)], HISTORY_SCHEMA)
+
+
+def _complete_snapshots(spark: SparkSession, path: str, k: int) -> dict[int, list[list[float]]]:
+    """Snapshots written in full: a success marker and exactly clusters 0..k-1."""
+    from clusterframe.sources.resumable import is_complete, path_exists, read_iterations
+
+    if not path_exists(spark, path):
+        return {}
+    rows = read_iterations(spark, path).collect()
+    snaps: dict[int, dict[int, list[float]]] = {}
+    for r in rows:
+        snaps.setdefault(r["iteration"], {})[r["cluster"]] = list(r["center"])
+    out = {}
+    for t in sorted(snaps):
+        if sorted(snaps[t]) == list(range(k)) and is_complete(spark, path, t):
+            out[t] = [snaps[t][i] for i in range(k)]
+        else:
+            break
+    return out
+
+
+def fit_resumable(points: DataFrame, history_path: str, k: int = 3, tol: float = 0.01, seed: int = 1,
+                  max_iter: int = 100, init: Sequence[Sequence[float]] | None = None,
+                  id_col: str | None = "reading_id", features_col: str = "features") -> KMeansFit:
+    """A fit that writes each snapshot as it goes and, when restarted, resumes.
+
+    The last complete snapshot j in ``history_path`` is the starting point; a
+    partly written snapshot j+1 is overwritten.  The shifts of completed
+    iterations are recomputed from consecutive snapshots, so the result equals
+    an uninterrupted fit.
+    """
+    from clusterframe.sources.resumable import write_iteration
+
+    spark = points.sparkSession
+    done = _complete_snapshots(spark, history_path, k)
+    history = [done[t] for t in sorted(done)]
+    if not history:
+        seeds = check_centers(init) if init is not None else collect_seeds(points, k, seed, id_col, features_col)
+        write_iteration(_history_rows(spark, 0, seeds), history_path, 0)
+        history = [seeds]
+    shifts = []
+    for t in range(1, len(history)):
+        shifts.append(sum((a - b) * (a - b) for old, new in zip(history[t - 1], history[t], strict=True)
+                          for a, b in zip(old, new, strict=True)))
+    while not shifts or not (shifts[-1] <= tol or len(shifts) >= max_iter):
+        stats = lloyd_pass(points, history[-1], features_col)
+        centers, shift = step(history[-1], stats)
+        write_iteration(_history_rows(spark, len(history), centers), history_path, len(history))
+        history.append(centers)
+        shifts.append(shift)
+    return KMeansFit(tol=tol, max_iter=max_iter, history=history, shifts=shifts)
