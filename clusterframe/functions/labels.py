@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -17,7 +18,7 @@ def _clean_one(value):
     return " ".join(unicodedata.normalize("NFC", value).split())
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _clean_series(values: pd.Series) -> pd.Series:
     return values.map(_clean_one, na_action="ignore")
 

@@ -27,30 +27,42 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMS_SCHEMA = "q array<double>, qc int, qw bigint, s array<double>"
+def weighted_vectors(assigned: DataFrame, dim: int, features_col: str = "features") -> DataFrame:
+    """``vid, x0..x{dim-1}, c, w``: each distinct (vector, cluster) with its number of points.
 
-
-def weighted_vectors(assigned: DataFrame, features_col: str = "features") -> DataFrame:
-    """``v, c, w``: each distinct (vector, cluster) with its number of points."""
-    return assigned.groupBy(F.col(features_col).alias("v"), F.col("cluster").alias("c")).agg(
+    Vectors travel as plain double columns, the Arrow fast path into NumPy.
+    """
+    x = F.col(features_col)
+    grouped = assigned.groupBy(*[x[j].alias(f"x{j}") for j in range(dim)], F.col("cluster").alias("c")).agg(
         F.count(F.lit(1)).alias("w")
     )
+    return grouped.withColumn("vid", F.xxhash64(*[F.col(f"x{j}") for j in range(dim)], F.col("c")))
+
 
+def _distance_sums(q: np.ndarray, r: np.ndarray, rc: np.ndarray, rw: np.ndarray, k: int,
+                   chunk: int = 1024) -> np.ndarray:
+    """(len(q), k) matrix of sum over r in cluster c of w * ||q - r||.
 
-def _distance_sums(q: np.ndarray, r: np.ndarray, rc: np.ndarray, rw: np.ndarray, k: int) -> np.ndarray:
-    """(len(q), k) matrix of sum over r in cluster c of w * ||q - r||."""
-    sq = np.zeros((q.shape[0], r.shape[0]))
-    for j in range(q.shape[1]):
-        diff = q[:, j][:, None] - r[:, j][None, :]
-        sq += diff * diff
-    dist = np.sqrt(sq)
+    Squared distances use the BLAS form |q|^2 + |r|^2 - 2 q.r, clamped at 0;
+    equal vectors were folded into weights beforehand, so no two rows here are
+    at distance 0 and the cancellation error stays far below the spacing of
+    the data.  Query rows are processed ``chunk`` at a time to bound memory.
+    """
     onehot = np.zeros((r.shape[0], k))
     onehot[np.arange(r.shape[0]), rc] = rw
-    return dist @ onehot
+    rr = np.einsum("ij,ij->i", r, r)
+    out = np.empty((q.shape[0], k))
+    for start in range(0, q.shape[0], chunk):
+        qb = q[start:start + chunk]
+        qq = np.einsum("ij,ij->i", qb, qb)
+        sq = qq[:, None] + rr[None, :] - 2.0 * (qb @ r.T)
+        np.maximum(sq, 0.0, out=sq)
+        out[start:start + chunk] = np.sqrt(sq) @ onehot
+    return out
 
 
-def _stack(col: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 0))
+def _matrix(pdf: pd.DataFrame, dim: int) -> np.ndarray:
+    return pdf[[f"x{j}" for j in range(dim)]].to_numpy(dtype=np.float64)
 
 
 def silhouette_from_sums(sizes: dict[int, int]) -> Column:
@@ -76,32 +88,40 @@ def _mean(scored: DataFrame) -> DataFrame:
     )
 
 
-def exact_silhouette(assigned: DataFrame, k: int, block_rows: int = 2048, features_col: str = "features") -> DataFrame:
+def exact_silhouette(assigned: DataFrame, k: int, dim: int, block_rows: int = 8192,
+                     features_col: str = "features") -> DataFrame:
     """``n_points, mean_silhouette`` over all points."""
-    vecs = weighted_vectors(assigned, features_col).cache()
+    vecs = weighted_vectors(assigned, dim, features_col).cache()
     n_vec = vecs.count()
-    blocks = max(1, math.ceil(n_vec / block_rows))
+    # Enough blocks for every core to get block pairs, and none above block_rows.
+    spread = math.ceil(math.sqrt(2 * assigned.sparkSession.sparkContext.defaultParallelism))
+    blocks = max(1, min(spread, n_vec), math.ceil(n_vec / block_rows))
     sizes = {r["c"]: r["n"] for r in vecs.groupBy("c").agg(F.sum("w").alias("n")).collect()}
-    keyed = vecs.withColumn("blk", F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int"))
+    keyed = vecs.withColumn("blk", F.pmod(F.col("vid"), F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = keyed.select(F.col("blk").alias("qb"), every.alias("rb"), "v", "c", "w")
-    refs = keyed.select(every.alias("qb"), F.col("blk").alias("rb"), "v", "c", "w")
+    xs = [f"x{j}" for j in range(dim)]
+    queries = keyed.select(F.col("blk").alias("qb"), every.alias("rb"), "vid", *xs, "c", "w")
+    refs = keyed.select(every.alias("qb"), F.col("blk").alias("rb"), *xs, "c", "w")
+    schema = "vid bigint, qc int, qw bigint, " + ", ".join(f"s{c} double" for c in range(k))
 
     def block_pair(qdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty:
-            return pd.DataFrame({"q": [], "qc": [], "qw": [], "s": []})
-        if rdf.empty:
+        if qdf.empty or "vid" not in qdf.columns:
+            return pd.DataFrame({"vid": [], "qc": [], "qw": [], **{f"s{c}": [] for c in range(k)}})
+        if rdf.empty or "w" not in rdf.columns:
             sums = np.zeros((len(qdf), k))
         else:
-            sums = _distance_sums(_stack(qdf["v"]), _stack(rdf["v"]), rdf["c"].to_numpy(), rdf["w"].to_numpy(), k)
-        return pd.DataFrame({"q": qdf["v"], "qc": qdf["c"], "qw": qdf["w"], "s": list(sums)})
-
-    partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(block_pair, SUMS_SCHEMA)
-    totals = partial.groupBy("q", "qc", "qw").agg(F.array(*[F.sum(F.col("s")[c]) for c in range(k)]).alias("s"))
+            sums = _distance_sums(_matrix(qdf, dim), _matrix(rdf, dim), rdf["c"].to_numpy(), rdf["w"].to_numpy(), k)
+        out = pd.DataFrame({"vid": qdf["vid"], "qc": qdf["c"], "qw": qdf["w"]})
+        for c in range(k):
+            out[f"s{c}"] = sums[:, c]
+        return out
+
+    partial = queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb")).applyInPandas(block_pair, schema)
+    totals = partial.groupBy("vid", "qc", "qw").agg(F.array(*[F.sum(f"s{c}") for c in range(k)]).alias("s"))
     return _mean(totals.withColumn("sil", silhouette_from_sums(sizes)))
 
 
-def sampled_silhouette(assigned: DataFrame, k: int, sample_size: int = 4000, seed: int = 1,
+def sampled_silhouette(assigned: DataFrame, k: int, dim: int, sample_size: int = 4000, seed: int = 1,
                        id_col: str = "reading_id", features_col: str = "features") -> DataFrame:
     """``n_points`` (exact) and the mean silhouette of a hash-chosen sample of points.
 
@@ -116,10 +136,10 @@ def sampled_silhouette(assigned: DataFrame, k: int, sample_size: int = 4000, see
         .select(F.col(features_col).alias("v"), F.col("cluster").alias("c"))
         .collect()
     )
-    q = np.array([list(r["v"]) for r in sample], dtype=np.float64)
+    q = np.array([list(r["v"]) for r in sample], dtype=np.float64).reshape(len(sample), dim)
     qc = [int(r["c"]) for r in sample]
     shared = spark.sparkContext.broadcast(q)
-    vecs = weighted_vectors(assigned, features_col)
+    vecs = weighted_vectors(assigned, dim, features_col)
     sizes = {r["c"]: r["n"] for r in vecs.groupBy("c").agg(F.sum("w").alias("n")).collect()}
 
     def partition_sums(batches):
@@ -127,10 +147,11 @@ def sampled_silhouette(assigned: DataFrame, k: int, sample_size: int = 4000, see
         acc = np.zeros((qs.shape[0], k))
         for pdf in batches:
             if len(pdf):
-                acc += _distance_sums(qs, _stack(pdf["v"]), pdf["c"].to_numpy(), pdf["w"].to_numpy(), k)
+                acc += _distance_sums(qs, _matrix(pdf, dim), pdf["c"].to_numpy(), pdf["w"].to_numpy(), k)
         yield pd.DataFrame({"i": np.arange(qs.shape[0], dtype=np.int64), "s": list(acc)})
 
-    partial = vecs.mapInPandas(partition_sums, "i bigint, s array<double>")
+    xs = [f"x{j}" for j in range(dim)]
+    partial = vecs.select(*xs, "c", "w").mapInPandas(partition_sums, "i bigint, s array<double>")
     totals = partial.groupBy("i").agg(F.array(*[F.sum(F.col("s")[c]) for c in range(k)]).alias("s"))
     owners = spark.createDataFrame([(i, c) for i, c in enumerate(qc)], "i bigint, qc int")
     scored = totals.join(owners, "i").withColumn("qw", F.lit(1)).withColumn("sil", silhouette_from_sums(sizes))

@@ -58,13 +58,13 @@ def adjusted_rand_index(spark: SparkSession, base: str) -> DataFrame:
 def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
     """Exact mean silhouette over all points."""
     run, assigned = _final(spark, base, keep=())
-    return exact_silhouette(assigned, run.fit.k)
+    return exact_silhouette(assigned, run.fit.k, len(MEASUREMENTS))
 
 
 def approx_silhouette(spark: SparkSession, base: str, sample_size: int = 4000) -> DataFrame:
     """Mean silhouette estimated from a fixed-size sample of points."""
     run, assigned = _final(spark, base, keep=())
-    return sampled_silhouette(assigned, run.fit.k, sample_size)
+    return sampled_silhouette(assigned, run.fit.k, len(MEASUREMENTS), sample_size)
 
 
 def center_separation(spark: SparkSession, base: str) -> DataFrame:
