@@ -41,16 +41,22 @@ def assemble(
     cols: Sequence[str] | str,
     out: str = "features",
     on_invalid: str = "error",
+    dim: int | None = None,
 ) -> DataFrame:
     """Pack ordered double columns (or take an array column) into ``out``.
 
     ``on_invalid`` decides what happens to a vector with a null, NaN or infinite
     value, or of the wrong length: ``"error"`` fails the job, ``"drop"`` leaves
-    the row out and ``"keep"`` keeps it with ``out`` set to null.
+    the row out and ``"keep"`` keeps it with ``out`` set to null.  For an array
+    column the expected length is ``dim``, or else the length of the first
+    non-null array found.
     """
     if isinstance(cols, str):
         vec = F.col(cols).cast("array<double>")
-        ok = valid_vector(vec)
+        if dim is None:
+            first = df.where(F.col(cols).isNotNull()).select(F.size(cols)).limit(1).collect()
+            dim = first[0][0] if first else 0
+        ok = valid_vector(vec, dim)
     else:
         vec = F.array(*[F.col(c).cast("double") for c in cols])
         ok = F.lit(True)

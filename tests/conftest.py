@@ -42,7 +42,3 @@ def odd(data_dir):
         pytest.skip("no odd tables")
     return path
 
-
-def _unused(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
