@@ -63,14 +63,15 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centers])), "array<array<double>>")
 
 
-def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
+def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bool | None = None) -> Column:
     """``struct<sq_dist double, cluster int>`` of the nearest center to array column ``features``.
 
     Ties go to the lowest cluster number, since structs compare field by field.
     Small problems are unrolled into one arithmetic expression that whole-stage
     code generation compiles; larger ones fold over one array literal.  Either
     way the expression is parsed from one SQL string, which keeps planning cost
-    flat in the number of center values.
+    flat in the number of center values.  ``unroll`` overrides the choice, for
+    callers that put several of these in one projection.
     """
     k = len(centers)
     if k == 0:
@@ -78,7 +79,7 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]]) -> Column:
     d = len(centers[0])
     if any(len(c) != d for c in centers):
         raise ValueError("all centers must have the same length")
-    if k * d <= UNROLL_LIMIT:
+    if (k * d <= UNROLL_LIMIT) if unroll is None else unroll:
         xs = [f"{_quote(features)}[{i}]" for i in range(d)]
         candidates = [
             f"named_struct('sq_dist', {_distance_sql(xs, c)}, 'cluster', {i})" for i, c in enumerate(centers)

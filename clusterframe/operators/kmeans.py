@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterframe.functions.vectors import nearest_center, seed_order_key, sq_distance
+from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center, seed_order_key, sq_distance
 from clusterframe.session import stage
 
 CENTERS_SCHEMA = T.StructType(
@@ -330,13 +330,17 @@ def _model_columns(specs: dict, centers: dict, features_col: str):
     """Per model: an optional sub-vector column and a nullable struct of its nearest cluster."""
     out = []
     x = F.col(features_col)
+    # Unrolled code for every model would outgrow the generated-method limit,
+    # so beyond a total size each model folds over its own array literal.
+    total = sum(len(centers[key]) * len(centers[key][0]) for key in specs)
+    unroll = total <= UNROLL_LIMIT
     for j, key in enumerate(specs):
         spec = specs[key]
         if spec.dims is None:
             name, sub = features_col, None
         else:
             name, sub = f"_m{j}", F.array(*[x[i] for i in spec.dims])
-        near = nearest_center(name, centers[key])
+        near = nearest_center(name, centers[key], unroll)
         s = F.struct(F.lit(j).alias("model"), near.alias("near"), F.col(name).alias("x"))
         cond = F.expr(spec.where) if spec.where else F.lit(True)
         out.append((name, sub, F.when(cond, s)))
@@ -352,8 +356,10 @@ def multi_assign(points: DataFrame, specs: dict, centers: dict, features_col: st
     """
     cols = _model_columns(specs, centers, features_col)
     pre = points.select(*keep, features_col, *[sub.alias(name) for name, sub, _ in cols if sub is not None])
-    stacked = F.filter(F.array(*[s for _, _, s in cols]), lambda s: s.isNotNull())
-    rows = pre.select(*keep, F.inline(stacked))
+    # Models a row is not meant for give null structs, which inline turns into
+    # null rows that are dropped; a higher-order filter would instead push the
+    # whole projection out of generated code.
+    rows = pre.select(*keep, F.inline(F.array(*[s for _, _, s in cols]))).where(F.col("model").isNotNull())
     return rows.select(
         *keep,
         F.col("model"),
@@ -363,10 +369,88 @@ def multi_assign(points: DataFrame, specs: dict, centers: dict, features_col: st
     )
 
 
+def _arrow_stats(points: DataFrame, specs: dict, centers: dict, features_col: str) -> dict:
+    """Per (model, cluster) count and vector sum, computed with NumPy over Arrow batches.
+
+    Each task assigns its rows for every model and emits only its partial sums
+    (one row per model and cluster), which one small aggregate then combines.
+    Used when many models make one generated expression too large.
+    """
+    import numpy as np
+    import pandas as pd
+
+    keys = list(specs)
+    width = max(
+        (len(centers[k][0]) if specs[k].dims is None else max(specs[k].dims) + 1) for k in keys
+    )
+    dmax = max(len(centers[k][0]) for k in keys)
+    x = F.col(features_col)
+    cols = [x[i].alias(f"_x{i}") for i in range(width)]
+    masks = [(F.expr(specs[k].where) if specs[k].where else F.lit(True)).alias(f"_w{j}") for j, k in enumerate(keys)]
+    plan = [
+        (j, list(range(width)) if specs[k].dims is None else list(specs[k].dims), np.asarray(centers[k], dtype=float))
+        for j, k in enumerate(keys)
+    ]
+    schema = "model int, cluster int, n bigint, " + ", ".join(f"s{i} double" for i in range(dmax))
+
+    def partial(batches):
+        acc = {j: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), dmax))) for j, _, c in plan}
+        for pdf in batches:
+            xs = pdf[[f"_x{i}" for i in range(width)]].to_numpy(dtype=np.float64)
+            for j, dims, c in plan:
+                sub = xs[pdf[f"_w{j}"].to_numpy(dtype=bool)][:, dims]
+                if not len(sub):
+                    continue
+                d2 = np.zeros((len(sub), len(c)))
+                for t in range(len(dims)):
+                    diff = sub[:, t][:, None] - c[:, t][None, :]
+                    d2 += diff * diff
+                lab = d2.argmin(axis=1)
+                counts, sums = acc[j]
+                counts += np.bincount(lab, minlength=len(c))
+                for t in range(len(dims)):
+                    sums[:, t] += np.bincount(lab, weights=sub[:, t], minlength=len(c))
+        rows = []
+        for j, _, c in plan:
+            counts, sums = acc[j]
+            for i in range(len(c)):
+                if counts[i]:
+                    rows.append((j, i, int(counts[i]), *sums[i].tolist()))
+        yield pd.DataFrame(rows, columns=["model", "cluster", "n", *[f"s{i}" for i in range(dmax)]])
+
+    parts = points.select(*cols, *masks).mapInPandas(partial, schema)
+    agg = parts.groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dmax)]
+    )
+    stats: dict = {k: {} for k in keys}
+    for r in agg.collect():
+        k = keys[r["model"]]
+        d = len(centers[k][0])
+        stats[k][r["cluster"]] = (r["n"], [r[f"s{i}"] for i in range(d)])
+    return stats
+
+
+def _spark_stats(points: DataFrame, specs: dict, centers: dict, features_col: str) -> dict:
+    keys = list(specs)
+    rows = multi_assign(points, specs, centers, features_col)
+    width = max(len(c[0]) for c in centers.values())
+    agg = rows.groupBy("model", "cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), i)).alias(f"s{i}") for i in range(width)]
+    )
+    stats: dict = {k: {} for k in keys}
+    for r in agg.collect():
+        k = keys[r["model"]]
+        d = len(centers[k][0])
+        stats[k][r["cluster"]] = (r["n"], [r[f"s{i}"] for i in range(d)])
+    return stats
+
+
 def fit_many(points: DataFrame, specs: dict, features_col: str = "features") -> dict:
     """Run several independent Lloyd fits, advancing all active ones in one pass per iteration.
 
-    Returns ``{key: KMeansFit}``; each model stops by its own rule.
+    Small batches of models are evaluated in one generated projection; larger
+    ones by the Arrow/NumPy kernel.  Returns ``{key: KMeansFit}``; each model
+    stops by its own rule.
     """
     keys = list(specs)
     for key in keys:
@@ -377,16 +461,8 @@ def fit_many(points: DataFrame, specs: dict, features_col: str = "features") ->
     while active:
         sub = {key: specs[key] for key in active}
         cur = {key: history[key][-1] for key in active}
-        rows = multi_assign(points, sub, cur, features_col)
-        width = max(len(c[0]) for c in cur.values())
-        agg = rows.groupBy("model", "cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), i)).alias(f"s{i}") for i in range(width)]
-        )
-        stats: dict = {key: {} for key in active}
-        for r in agg.collect():
-            key = active[r["model"]]
-            d = len(cur[key][0])
-            stats[key][r["cluster"]] = (r["n"], [r[f"s{i}"] for i in range(d)])
+        size = sum(len(c) * len(c[0]) for c in cur.values())
+        stats = (_spark_stats if size <= UNROLL_LIMIT else _arrow_stats)(points, sub, cur, features_col)
         still = []
         for key in active:
             new, shift = step(cur[key], stats[key])

@@ -14,15 +14,7 @@ from clusterframe.operators.points import MEASUREMENTS
 VALID, QUARANTINED = "valid", "quarantined"
 
 
-def reading_reason(cols: Sequence[str] = MEASUREMENTS):
-    """Column: why a row cannot be a point, or null if it can.
-
-    The first reason that applies wins: 'missing' (null or empty after
-    trimming), 'unparsable' (not a decimal number, 'NaN' or 'Infinity'),
-    'not_finite' (NaN or infinite).
-    """
-    trimmed = [F.regexp_replace(F.col(c), r"^\s+|\s+$", "") for c in cols]
-    parsed = [parse_decimal(F.col(c)) for c in cols]
+def _reason_from(trimmed, parsed):
     missing = F.lit(False)
     unparsable = F.lit(False)
     not_finite = F.lit(False)
@@ -38,21 +30,42 @@ def reading_reason(cols: Sequence[str] = MEASUREMENTS):
     )
 
 
+def reading_reason(cols: Sequence[str] = MEASUREMENTS):
+    """Column: why a row cannot be a point, or null if it can.
+
+    The first reason that applies wins: 'missing' (null or empty after
+    trimming), 'unparsable' (not a decimal number, 'NaN' or 'Infinity'),
+    'not_finite' (NaN or infinite).
+    """
+    trimmed = [F.regexp_replace(F.col(c), r"^\s+|\s+$", "") for c in cols]
+    parsed = [parse_decimal(F.col(c)) for c in cols]
+    return _reason_from(trimmed, parsed)
+
+
 def quarantine(raw: DataFrame, id_col: str = "reading_id", cols: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """One row per raw row: ``id, status, reason``.
 
     Copies of a reading are identical, so they are counted in one aggregation
     (combined map-side) instead of ranked in a window: the kept copy carries
     the reading's own outcome and the other ``n-1`` copies are 'duplicate'.
+    Trimmed and parsed values are computed once, as columns, before the
+    reason is derived from them.
     """
     grouped = raw.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in cols])
-    reason = reading_reason(cols)
+    staged = grouped.select(
+        id_col,
+        "_n",
+        *[F.regexp_replace(F.col(c), r"^\s+|\s+$", "").alias(f"_t{i}") for i, c in enumerate(cols)],
+        *[parse_decimal(F.col(c)).alias(f"_p{i}") for i, c in enumerate(cols)],
+    )
+    reason = _reason_from([F.col(f"_t{i}") for i in range(len(cols))], [F.col(f"_p{i}") for i in range(len(cols))])
+    judged = staged.select(id_col, "_n", reason.alias("_reason"))
     kept = F.struct(
-        F.when(reason.isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINED)).alias("status"),
-        reason.alias("reason"),
+        F.when(F.col("_reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        F.col("_reason").alias("reason"),
     )
     dup = F.struct(F.lit(QUARANTINED).alias("status"), F.lit("duplicate").alias("reason"))
-    return grouped.select(
+    return judged.select(
         id_col, F.inline(F.concat(F.array(kept), F.array_repeat(dup, (F.col("_n") - 1).cast("int"))))
     )
 
