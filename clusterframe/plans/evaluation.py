@@ -1,4 +1,4 @@
-"""Jobs that judge the standard run's final clusters.
+"""Jobs that assess the standard run's final clusters.
 
 Points belong to their nearest final center (ties to the lowest cluster).
 Class names come from the species_classes table; a species matches a class

@@ -45,10 +45,9 @@ def lineitem_points(spark: SparkSession, base: str) -> DataFrame:
 def lineitem_start_centers(points: DataFrame, k: int = 3) -> list[list[float]]:
     """The first k distinct feature vectors by (l_orderkey, l_linenumber, features).
 
-    A top-k over the points followed by a distinct over at most k*k rows keeps
-    the work one pass with no full sort: the first k distinct vectors are among
-    the first k*k rows only if repeats are few, so the search widens until k
-    distinct vectors are found or the points run out.
+    Each attempt is a top-k over the points (one pass, no full sort); if the
+    first ``limit`` rows hold fewer than k distinct vectors the limit grows
+    fourfold and the search repeats, until k are found or the points run out.
     """
     order = ["l_orderkey", "l_linenumber", *[F.col("features")[i] for i in range(len(LINEITEM_FEATURES))]]
     limit = k

@@ -14,9 +14,9 @@ from clusterframe.functions.vectors import sq_distance_to
 from clusterframe.operators import kmeans as km
 from clusterframe.operators.labels import class_of, correct_label, predicted_label, with_label_key
 from clusterframe.operators.plotdata import binned_pairs, check_points as check_points_rows, pair_points as pair_rows
-from clusterframe.operators.points import MEASUREMENTS, assemble, cast_features, drop_columns, preview
+from clusterframe.operators.points import MEASUREMENTS, cast_features, drop_columns, preview
 from clusterframe.operators.replay import assign_final, replay
-from clusterframe.plans.common import K, MAX_ITER, SEED, TOL, classes, raw_readings, standard_run, survey_points
+from clusterframe.plans.common import K, SEED, classes, raw_readings, standard_run, survey_points
 from clusterframe.session import scratch_path
 from clusterframe.sources.snapshots import read_snapshots, write_snapshots
 
