@@ -142,3 +142,67 @@ APPLY_LABEL_CORRECTIONS_SQL = (
     "SELECT b.reading_id, CASE WHEN l.update_id IS NULL THEN b.species WHEN l.action = 'set' THEN l.species "
     "END AS species, l.update_id AS last_update_id FROM base b LEFT JOIN latest l USING (reading_id)"
 )
+
+
+def _sq(a: str, b: str) -> str:
+    return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(1, 5))
+
+
+def _fit_steps(tol: float = 0.01, max_iter: int = 100) -> str:
+    """The standard fit unrolled: step t reads snapshot t-1 and carries a done flag.
+
+    Once an iteration's summed squared movement is at most ``tol`` (or
+    ``max_iter`` is reached) later steps copy the snapshot unchanged, so
+    snapshot ``max_iter`` holds the final centers, T and the last shift.
+    """
+    parts = [
+        "c0 AS MATERIALIZED (SELECT cluster, center, false AS done, CAST(NULL AS DOUBLE) AS shift, 0 AS t_final "
+        "FROM seeds)"
+    ]
+    for t in range(1, max_iter + 1):
+        parts.append(
+            f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster FROM points p CROSS JOIN c{t - 1} c "
+            f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, "
+            "c.cluster) = 1)"
+        )
+        parts.append(
+            f"m{t} AS (SELECT n.cluster, count(*) AS n, ["
+            + ", ".join(f"sum(p.features[{i}])" for i in range(1, 5))
+            + f"] AS s FROM n{t} n JOIN points p USING (reading_id) GROUP BY n.cluster)"
+        )
+        parts.append(
+            f"v{t} AS (SELECT o.cluster, o.center AS old, CASE WHEN m.n IS NULL THEN o.center ELSE ["
+            + ", ".join(f"m.s[{i}] / m.n" for i in range(1, 5))
+            + f"] END AS new, o.done, o.shift, o.t_final FROM c{t - 1} o LEFT JOIN m{t} m USING (cluster))"
+        )
+        parts.append(
+            f"c{t} AS MATERIALIZED (SELECT cluster, CASE WHEN done THEN old ELSE new END AS center, "
+            f"done OR sum({_sq('old', 'new')}) OVER () <= {tol!r} OR {t} >= {max_iter} AS done, "
+            f"CASE WHEN done THEN shift ELSE sum({_sq('old', 'new')}) OVER () END AS shift, "
+            f"CASE WHEN done THEN t_final ELSE {t} END AS t_final FROM v{t})"
+        )
+    return ", ".join(parts)
+
+
+_FIT_PREFIX = f"WITH {_PARSED}, {_POINTS}, {_SEEDS}, {_fit_steps()}"
+_LAST = "c100"
+
+FIT_SUMMARY_SQL = (
+    f"{_FIT_PREFIX} SELECT cluster, center, CAST(t_final AS INTEGER) AS n_iter, shift AS final_shift, "
+    f"shift <= 0.01 AS converged FROM {_LAST}"
+)
+
+CENTER_HISTORY_SQL = (
+    f"{_FIT_PREFIX}, h AS ("
+    + " UNION ALL ".join(f"SELECT {t} AS iteration, cluster, center FROM c{t}" for t in range(0, 101))
+    + f") SELECT CAST(iteration AS INTEGER) AS iteration, cluster, center FROM h "
+    f"WHERE iteration <= (SELECT max(t_final) FROM {_LAST})"
+)
+
+KMEANS_FIT_SQL = (
+    f"{_FIT_PREFIX}, fin AS (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
+    f"FROM points p CROSS JOIN {_LAST} c "
+    f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, c.cluster) = 1) "
+    f"SELECT c.cluster, c.center, count(f.reading_id) AS n_points, coalesce(sum(f.sq_dist), 0.0) AS cost "
+    f"FROM {_LAST} c LEFT JOIN fin f USING (cluster) GROUP BY c.cluster, c.center"
+)

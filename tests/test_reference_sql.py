@@ -23,6 +23,9 @@ CASES = [
     ("FEATURE_PROFILE_SQL", quality.feature_profile),
     ("CLASS_BALANCE_SQL", quality.class_balance),
     ("APPLY_LABEL_CORRECTIONS_SQL", quality.apply_label_corrections),
+    ("KMEANS_FIT_SQL", standard.kmeans_fit),
+    ("CENTER_HISTORY_SQL", standard.center_history),
+    ("FIT_SUMMARY_SQL", standard.fit_summary),
 ]
 
 
