@@ -161,7 +161,8 @@ def _fit_steps(tol: float = 0.01, max_iter: int = 100) -> str:
     ]
     for t in range(1, max_iter + 1):
         parts.append(
-            f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster FROM points p CROSS JOIN c{t - 1} c "
+            f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
+            f"FROM points p CROSS JOIN c{t - 1} c "
             f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, "
             "c.cluster) = 1)"
         )
@@ -181,6 +182,13 @@ def _fit_steps(tol: float = 0.01, max_iter: int = 100) -> str:
             f"CASE WHEN done THEN shift ELSE sum({_sq('old', 'new')}) OVER () END AS shift, "
             f"CASE WHEN done THEN t_final ELSE {t} END AS t_final FROM v{t})"
         )
+    t = max_iter + 1
+    parts.append(
+        f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
+        f"FROM points p CROSS JOIN c{t - 1} c "
+        f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, "
+        "c.cluster) = 1)"
+    )
     return ", ".join(parts)
 
 
@@ -206,3 +214,165 @@ KMEANS_FIT_SQL = (
     f"SELECT c.cluster, c.center, count(f.reading_id) AS n_points, coalesce(sum(f.sq_dist), 0.0) AS cost "
     f"FROM {_LAST} c LEFT JOIN fin f USING (cluster) GROUP BY c.cluster, c.center"
 )
+
+
+# Every point under every snapshot t = 0..T: the nearest-center table of step t+1.
+_REPLAY = (
+    "replay AS ("
+    + " UNION ALL ".join(
+        f"SELECT {t} AS iteration, reading_id, cluster, sq_dist FROM n{t + 1} "
+        f"WHERE {t} <= (SELECT max(t_final) FROM {_LAST})"
+        for t in range(0, 101)
+    )
+    + ")"
+)
+_FINAL = f"fin AS (SELECT reading_id, cluster, sq_dist FROM n101)"
+_FIELD3 = "field3 AS (SELECT DISTINCT position, class_name FROM species_classes WHERE scheme = 'field3')"
+_FIELD4 = "field4 AS (SELECT DISTINCT position, class_name FROM species_classes WHERE scheme = 'field4')"
+_CHECKED = (
+    "checked AS (SELECT r.iteration, r.reading_id, r.cluster, r.sq_dist, f.class_name AS predicted_label, "
+    f"coalesce({_LABEL_KEY.format(c='p.species')} = lower(f.class_name), false) AS correct, p.features, "
+    f"{_LABEL_KEY.format(c='p.species')} AS species_key "
+    "FROM replay r JOIN points p USING (reading_id) LEFT JOIN field3 f ON f.position = r.cluster)"
+)
+_REPLAY_PREFIX = f"{_FIT_PREFIX}, {_REPLAY}"
+
+REPLAY_ASSIGNMENTS_SQL = (
+    f"{_REPLAY_PREFIX} SELECT CAST(iteration AS INTEGER) AS iteration, reading_id, cluster, sq_dist FROM replay"
+)
+
+SNAPSHOT_SINK_SQL = REPLAY_ASSIGNMENTS_SQL
+
+COST_BY_ITERATION_SQL = (
+    f"{_REPLAY_PREFIX} SELECT CAST(iteration AS INTEGER) AS iteration, sum(sq_dist) AS cost, count(*) AS n_points, "
+    "CAST(count(DISTINCT cluster) AS INTEGER) AS n_nonempty FROM replay GROUP BY iteration"
+)
+
+CLUSTER_SIZES_BY_ITERATION_SQL = (
+    f"{_REPLAY_PREFIX} SELECT CAST(iteration AS INTEGER) AS iteration, cluster, count(*) AS n_points "
+    "FROM replay GROUP BY iteration, cluster"
+)
+
+NAME_CLUSTERS_SQL = (
+    f"{_REPLAY_PREFIX}, {_FIELD3}, {_CHECKED} SELECT CAST(iteration AS INTEGER) AS iteration, reading_id, cluster, "
+    "predicted_label FROM checked"
+)
+
+CHECK_LABELS_SQL = (
+    f"{_REPLAY_PREFIX}, {_FIELD3}, {_CHECKED} SELECT CAST(iteration AS INTEGER) AS iteration, reading_id, "
+    "predicted_label, correct FROM checked"
+)
+
+LABEL_MATCHES_BY_ITERATION_SQL = (
+    f"{_REPLAY_PREFIX}, {_FIELD3}, {_CHECKED} SELECT CAST(iteration AS INTEGER) AS iteration, count(*) AS n_points, "
+    "count(*) FILTER (WHERE species_key IN (SELECT lower(class_name) FROM field3)) AS n_labelled, "
+    "count(*) FILTER (WHERE correct) AS n_correct, count(*) FILTER (WHERE correct) / count(*) AS share_correct "
+    "FROM checked GROUP BY iteration"
+)
+
+_PANELS = (
+    "panels AS (SELECT * FROM (VALUES (0, 'sepal_length', 'sepal_width', 1, 2), "
+    "(1, 'sepal_length', 'petal_length', 1, 3), (2, 'sepal_length', 'petal_width', 1, 4), "
+    "(3, 'sepal_width', 'petal_length', 2, 3), (4, 'petal_length', 'petal_width', 3, 4)) "
+    "AS t(panel, x_name, y_name, xi, yi))"
+)
+_PAIRS = (
+    "pairs AS (SELECT r.iteration, q.panel, q.x_name, q.y_name, r.reading_id, p.features[q.xi] AS x, "
+    "p.features[q.yi] AS y, r.cluster FROM replay r JOIN points p USING (reading_id) CROSS JOIN panels q)"
+)
+
+PAIR_POINTS_SQL = (
+    f"{_REPLAY_PREFIX}, {_PANELS}, {_PAIRS} SELECT CAST(iteration AS INTEGER) AS iteration, "
+    "CAST(panel AS INTEGER) AS panel, x_name, y_name, reading_id, x, y, cluster FROM pairs"
+)
+
+CHECK_POINTS_SQL = (
+    f"{_REPLAY_PREFIX}, {_FIELD3}, {_CHECKED} SELECT CAST(iteration AS INTEGER) AS iteration, reading_id, "
+    "features[1] AS x, features[2] AS y, correct FROM checked"
+)
+
+BINNED_PAIR_PLOT_SQL = (
+    f"{_REPLAY_PREFIX}, {_PANELS}, {_PAIRS} SELECT CAST(iteration AS INTEGER) AS iteration, "
+    "CAST(panel AS INTEGER) AS panel, CAST(floor(x / 0.25) AS BIGINT) AS bin_x, CAST(floor(y / 0.25) AS BIGINT) "
+    "AS bin_y, cluster, count(*) AS n FROM pairs GROUP BY ALL"
+)
+
+REPLAY_READINGS_SNAPSHOTS_SQL = (
+    f"{_REPLAY_PREFIX}, {_FIELD3}, {_CHECKED} SELECT CAST(iteration AS INTEGER) AS iteration, cluster, "
+    "count(*) AS n_points, count(*) FILTER (WHERE correct) AS n_correct, sum(sq_dist) AS sum_sq_dist "
+    "FROM checked GROUP BY iteration, cluster"
+)
+
+TRAIN_READINGS_KMEANS_SQL = (
+    f"{_FIT_PREFIX}, {_FINAL} SELECT c.cluster, c.center, count(f.reading_id) AS n_points, "
+    "CAST(c.t_final AS INTEGER) AS n_iter, c.shift AS final_shift, c.shift <= 0.01 AS converged "
+    f"FROM {_LAST} c LEFT JOIN fin f USING (cluster) GROUP BY ALL"
+)
+
+CLUSTER_TIGHTNESS_SQL = (
+    f"{_FIT_PREFIX}, {_FINAL} SELECT cluster, count(*) AS n_points, sum(sq_dist) AS sum_sq_dist, "
+    "avg(sq_dist) AS mean_sq_dist, max(sq_dist) AS max_sq_dist FROM fin GROUP BY cluster"
+)
+
+CLUSTER_FEATURE_RANGES_SQL = (
+    f"{_FIT_PREFIX}, {_FINAL}, fp AS (SELECT f.cluster, p.features FROM fin f JOIN points p USING (reading_id)) "
+    + " UNION ALL ".join(
+        f"SELECT cluster, '{m}' AS feature, min(features[{i + 1}]) AS min_value, max(features[{i + 1}]) AS max_value, "
+        f"avg(features[{i + 1}]) AS mean_value FROM fp GROUP BY cluster"
+        for i, m in enumerate(_MEAS)
+    )
+)
+
+FARTHEST_POINTS_PER_CLUSTER_SQL = (
+    f"{_FIT_PREFIX}, {_FINAL} SELECT cluster, CAST(row_number() OVER (PARTITION BY cluster ORDER BY sq_dist DESC, "
+    "reading_id) AS INTEGER) AS rank, reading_id, sq_dist FROM fin "
+    "QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY sq_dist DESC, reading_id) <= 10"
+)
+
+CENTER_SEPARATION_SQL = (
+    f"{_FIT_PREFIX} SELECT a.cluster AS cluster_a, b.cluster AS cluster_b, {_sq('a.center', 'b.center')} AS sq_dist "
+    f"FROM {_LAST} a JOIN {_LAST} b ON a.cluster < b.cluster"
+)
+
+_CLASSED = (
+    "classed AS (SELECT f.cluster, f.reading_id, c.class_name, c.position FROM fin f JOIN points p USING (reading_id) "
+    f"LEFT JOIN field4 c ON lower(c.class_name) = {_LABEL_KEY.format(c='p.species')})"
+)
+_CONF = "conf AS (SELECT cluster, class_name, min(position) AS position, count(*) AS n FROM classed GROUP BY ALL)"
+_EVAL_PREFIX = f"{_FIT_PREFIX}, {_FINAL}, {_FIELD4}, {_CLASSED}, {_CONF}"
+
+CONFUSION_TABLE_SQL = f"{_EVAL_PREFIX} SELECT cluster, class_name, n FROM conf"
+
+MAJORITY_LABEL_NAMING_SQL = (
+    f"{_EVAL_PREFIX}, tot AS (SELECT cluster, sum(n) AS n_points FROM conf GROUP BY cluster), "
+    "best AS (SELECT cluster, class_name, n FROM conf WHERE class_name IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY n DESC, position) = 1) "
+    "SELECT t.cluster, b.class_name, t.n_points, coalesce(b.n, 0) AS n_majority FROM tot t LEFT JOIN best b USING (cluster)"
+)
+
+ADJUSTED_RAND_INDEX_SQL = (
+    f"{_EVAL_PREFIX}, u AS (SELECT * FROM conf WHERE class_name IS NOT NULL), "
+    "s AS (SELECT sum(n * (n - 1) / 2.0) AS sij, sum(n) AS npts FROM u), "
+    "a AS (SELECT sum(x * (x - 1) / 2.0) AS sa FROM (SELECT sum(n) AS x FROM u GROUP BY cluster)), "
+    "b AS (SELECT sum(x * (x - 1) / 2.0) AS sb FROM (SELECT sum(n) AS x FROM u GROUP BY class_name)) "
+    "SELECT coalesce(npts, 0) AS n_points, CASE WHEN (sa + sb) / 2.0 <> sa * sb / (npts * (npts - 1) / 2.0) "
+    "THEN (sij - sa * sb / (npts * (npts - 1) / 2.0)) / ((sa + sb) / 2.0 - sa * sb / (npts * (npts - 1) / 2.0)) "
+    "END AS ari FROM s, a, b"
+)
+
+SITE_CLUSTER_MIX_SQL = (
+    f"WITH {_PARSED}, pts_sites AS (SELECT DISTINCT ON (reading_id) reading_id, site_id FROM plant_readings), "
+    f"{_POINTS}, {_SEEDS}, {_fit_steps()}, {_FINAL}, "
+    "sites AS (SELECT DISTINCT ON (site_id) site_id, region FROM site_registry), "
+    "m AS (SELECT s.region, f.cluster, count(*) AS n_points FROM fin f JOIN pts_sites ps USING (reading_id) "
+    "LEFT JOIN sites s ON s.site_id = ps.site_id GROUP BY ALL) "
+    "SELECT region, cluster, n_points, n_points / sum(n_points) OVER (PARTITION BY region) AS share FROM m"
+)
+
+STANDARDIZE_FEATURES_SQL = (
+    f"WITH {_PARSED}, {_POINTS}, st AS (SELECT "
+    + ", ".join(f"avg(features[{i}]) AS m{i}, stddev_pop(features[{i}]) AS s{i}" for i in range(1, 5))
+    + " FROM points) SELECT reading_id, ["
+    + ", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE (features[{i}] - m{i}) / s{i} END" for i in range(1, 5))
+    + "] AS z FROM points, st"
+)

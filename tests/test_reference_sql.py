@@ -2,7 +2,7 @@
 
 import pytest
 
-from clusterframe.plans import quality, reference_sql as ref, standard
+from clusterframe.plans import evaluation, quality, reference_sql as ref, standard, variants
 from helpers import assert_same, duckdb_rows
 
 CASES = [
@@ -36,3 +36,36 @@ def test_job_matches_reference_sql(spark, request, which, name, job):
     got = job(spark, base).collect()
     want = duckdb_rows(base, getattr(ref, name))
     assert_same(got, want)
+
+
+# Jobs built on the standard fit, checked on the smallest tables.
+FIT_CASES = [
+    ("REPLAY_ASSIGNMENTS_SQL", standard.replay_assignments),
+    ("SNAPSHOT_SINK_SQL", standard.snapshot_sink),
+    ("COST_BY_ITERATION_SQL", standard.cost_by_iteration),
+    ("CLUSTER_SIZES_BY_ITERATION_SQL", standard.cluster_sizes_by_iteration),
+    ("NAME_CLUSTERS_SQL", standard.name_clusters),
+    ("CHECK_LABELS_SQL", standard.check_labels),
+    ("LABEL_MATCHES_BY_ITERATION_SQL", standard.label_matches_by_iteration),
+    ("PAIR_POINTS_SQL", standard.pair_points),
+    ("CHECK_POINTS_SQL", standard.check_points),
+    ("BINNED_PAIR_PLOT_SQL", standard.binned_pair_plot),
+    ("REPLAY_READINGS_SNAPSHOTS_SQL", standard.replay_readings_snapshots),
+    ("TRAIN_READINGS_KMEANS_SQL", standard.train_readings_kmeans),
+    ("CLUSTER_TIGHTNESS_SQL", evaluation.cluster_tightness),
+    ("CLUSTER_FEATURE_RANGES_SQL", evaluation.cluster_feature_ranges),
+    ("FARTHEST_POINTS_PER_CLUSTER_SQL", evaluation.farthest_points_per_cluster),
+    ("CENTER_SEPARATION_SQL", evaluation.center_separation),
+    ("CONFUSION_TABLE_SQL", evaluation.confusion_table),
+    ("MAJORITY_LABEL_NAMING_SQL", evaluation.majority_label_naming),
+    ("ADJUSTED_RAND_INDEX_SQL", evaluation.adjusted_rand_index),
+    ("SITE_CLUSTER_MIX_SQL", evaluation.site_cluster_mix),
+    ("STANDARDIZE_FEATURES_SQL", variants.standardize_features),
+]
+
+
+@pytest.mark.parametrize("name,job", FIT_CASES, ids=[c[0] for c in FIT_CASES])
+def test_fit_job_matches_reference_sql(spark, small, name, job):
+    got = job(spark, small).collect()
+    want = duckdb_rows(small, getattr(ref, name))
+    assert_same(got, want)
