@@ -12,6 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Distances that agree after scaling by TIE_SCALE and rounding count as ties
+# (then the lowest cluster wins): exact ties in exact arithmetic, such as a
+# point halfway between two means, survive the rounding noise of sums taken
+# in different orders.
+TIE_SCALE = 1e9
+
 # Above this many center values the nearest-center search folds over one array
 # literal with higher-order functions instead of unrolling into one expression.
 UNROLL_LIMIT = 64
@@ -63,10 +69,16 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centers])), "array<array<double>>")
 
 
+def tie_key_sql(d: str) -> str:
+    """SQL for the comparison key of a distance (see ``TIE_SCALE``)."""
+    return f"floor(({d}) * {TIE_SCALE!r}D + 0.5D)"
+
+
 def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bool | None = None) -> Column:
-    """``struct<sq_dist double, cluster int>`` of the nearest center to array column ``features``.
+    """``struct<tie_key, cluster int, sq_dist double>`` of the nearest center to array column ``features``.
 
-    Ties go to the lowest cluster number, since structs compare field by field.
+    Ties (equal ``tie_key``) go to the lowest cluster number, since structs
+    compare field by field.
     Small problems are unrolled into one arithmetic expression that whole-stage
     code generation compiles; larger ones fold over one array literal.  Either
     way the expression is parsed from one SQL string, which keeps planning cost
@@ -81,15 +93,31 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bo
         raise ValueError("all centers must have the same length")
     if (k * d <= UNROLL_LIMIT) if unroll is None else unroll:
         xs = [f"{_quote(features)}[{i}]" for i in range(d)]
-        candidates = [
-            f"named_struct('sq_dist', {_distance_sql(xs, c)}, 'cluster', {i})" for i, c in enumerate(centers)
-        ]
+        candidates = []
+        for i, c in enumerate(centers):
+            d = _distance_sql(xs, c)
+            candidates.append(f"named_struct('tie_key', {tie_key_sql(d)}, 'cluster', {i}, 'sq_dist', {d})")
         return F.expr(candidates[0] if k == 1 else "least(" + ", ".join(candidates) + ")")
-    lit_centers = centers_literal(centers)
+    return nearest_in(F.col(features), centers_literal(centers))
+
+
+def tie_key(d: Column) -> Column:
+    return F.floor(d * F.lit(TIE_SCALE) + F.lit(0.5))
+
+
+def nearest_in(features: Column, centers: Column) -> Column:
+    """Nearest of an ``array<array<double>>`` column of centers: ``struct<tie_key, cluster, sq_dist>``."""
     return F.array_min(
         F.transform(
-            lit_centers,
-            lambda c, i: F.named_struct(F.lit("sq_dist"), sq_distance(F.col(features), c), F.lit("cluster"), i),
+            centers,
+            lambda c, i: F.named_struct(
+                F.lit("tie_key"),
+                tie_key(sq_distance(features, c)),
+                F.lit("cluster"),
+                i,
+                F.lit("sq_dist"),
+                sq_distance(features, c),
+            ),
         )
     )
 

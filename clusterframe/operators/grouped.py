@@ -12,23 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterframe.functions.vectors import seed_order_key, sq_distance
+from clusterframe.functions.vectors import nearest_in, seed_order_key
 from clusterframe.operators.kmeans import KMeansFit, step
 
 
-def nearest_in(features: Column, centers: Column) -> Column:
-    """Nearest of a per-row ``array<array<double>>`` of centers: ``struct<sq_dist, cluster>``."""
-    return F.array_min(
-        F.transform(
-            centers, lambda c, i: F.named_struct(F.lit("sq_dist"), sq_distance(features, c), F.lit("cluster"), i)
-        )
-    )
-
-
 def group_seeds(points: DataFrame, group_col: str, k: int, seed: int = 1, id_col: str = "reading_id",
                 features_col: str = "features") -> dict:
     """The first ``k`` points of each group in seeded MD5 order; groups with fewer are left out.

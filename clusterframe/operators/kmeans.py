@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center, seed_order_key, sq_distance
+from clusterframe.functions.vectors import TIE_SCALE, UNROLL_LIMIT, nearest_center, seed_order_key, sq_distance
 from clusterframe.session import stage
 
 CENTERS_SCHEMA = T.StructType(
@@ -405,7 +405,7 @@ def _arrow_stats(points: DataFrame, specs: dict, centers: dict, features_col: st
                 for t in range(len(dims)):
                     diff = sub[:, t][:, None] - c[:, t][None, :]
                     d2 += diff * diff
-                lab = d2.argmin(axis=1)
+                lab = np.floor(d2 * TIE_SCALE + 0.5).argmin(axis=1)
                 counts, sums = acc[j]
                 counts += np.bincount(lab, minlength=len(c))
                 for t in range(len(dims)):

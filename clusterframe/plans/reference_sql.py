@@ -16,6 +16,9 @@ _PARSE = (
 )
 _MEAS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
+# Distance comparison key: distances equal after scaling by 1e9 and rounding are ties.
+_TIE = "floor(({d}) * 1e9 + 0.5)"
+
 
 def _parse(c: str) -> str:
     return _PARSE.format(c=c)
@@ -45,7 +48,7 @@ _SQ = " + ".join(f"(p.features[{i}] - s.center[{i}]) * (p.features[{i}] - s.cent
 _DIST = f"dist AS (SELECT p.reading_id, s.cluster, {_SQ} AS sq_dist FROM points p CROSS JOIN seeds s)"
 _NEAREST = (
     "nearest AS (SELECT reading_id, cluster, sq_dist FROM dist "
-    "QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY sq_dist, cluster) = 1)"
+    f"QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY {_TIE.format(d='sq_dist')}, cluster) = 1)"
 )
 _STATS = (
     "stats AS (SELECT n.cluster, count(*) AS n, ["
@@ -163,7 +166,7 @@ def _fit_steps(tol: float = 0.01, max_iter: int = 100) -> str:
         parts.append(
             f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
             f"FROM points p CROSS JOIN c{t - 1} c "
-            f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, "
+            f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_TIE.format(d=_sq('p.features', 'c.center'))}, "
             "c.cluster) = 1)"
         )
         parts.append(
@@ -186,7 +189,7 @@ def _fit_steps(tol: float = 0.01, max_iter: int = 100) -> str:
     parts.append(
         f"n{t} AS MATERIALIZED (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
         f"FROM points p CROSS JOIN c{t - 1} c "
-        f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, "
+        f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_TIE.format(d=_sq('p.features', 'c.center'))}, "
         "c.cluster) = 1)"
     )
     return ", ".join(parts)
@@ -210,7 +213,8 @@ CENTER_HISTORY_SQL = (
 KMEANS_FIT_SQL = (
     f"{_FIT_PREFIX}, fin AS (SELECT p.reading_id, c.cluster, {_sq('p.features', 'c.center')} AS sq_dist "
     f"FROM points p CROSS JOIN {_LAST} c "
-    f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_sq('p.features', 'c.center')}, c.cluster) = 1) "
+    f"QUALIFY row_number() OVER (PARTITION BY p.reading_id ORDER BY {_TIE.format(d=_sq('p.features', 'c.center'))}, "
+    "c.cluster) = 1) "
     f"SELECT c.cluster, c.center, count(f.reading_id) AS n_points, coalesce(sum(f.sq_dist), 0.0) AS cost "
     f"FROM {_LAST} c LEFT JOIN fin f USING (cluster) GROUP BY c.cluster, c.center"
 )
@@ -376,3 +380,245 @@ STANDARDIZE_FEATURES_SQL = (
     + ", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE (features[{i}] - m{i}) / s{i} END" for i in range(1, 5))
     + "] AS z FROM points, st"
 )
+
+
+# --------------------------------------------------------------- generic fits
+
+
+def _dist(a: str, b: str, dim: int) -> str:
+    """Squared distance of two lists, summed in position order."""
+    if dim <= 8:
+        return " + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(1, dim + 1))
+    return (
+        f"list_reduce(list_transform(range(1, {dim + 1}), lambda i: ({a}[i] - {b}[i]) * ({a}[i] - {b}[i])), "
+        "lambda x, y: x + y)"
+    )
+
+
+def _lloyd(p: str, points: str, seeds: str, dim: int, tol: float = 0.01, max_iter: int = 100,
+           group: str | None = None) -> str:
+    """Lloyd's k-means unrolled into CTEs named ``<p>c<t>`` (snapshots) and ``<p>n<t>`` (assignments).
+
+    ``points`` exposes ``[group,] id, features``; ``seeds`` exposes
+    ``[group,] cluster, center``.  Each group stops on its own; snapshot
+    ``max_iter`` holds the final centers, ``t_final`` and the last ``shift``.
+    """
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group}" if group else ""
+    on = f"JOIN {{c}} c USING ({group})" if group else "CROSS JOIN {c} c"
+    parts = [
+        f"{p}long AS MATERIALIZED (SELECT {g}id, generate_subscripts(features, 1) AS j, unnest(features) AS v "
+        f"FROM {points})",
+        f"{p}c0 AS MATERIALIZED (SELECT {g}cluster, center, false AS done, CAST(NULL AS DOUBLE) AS shift, "
+        f"0 AS t_final FROM {seeds})",
+    ]
+    for t in range(1, max_iter + 2):
+        d = _dist("p.features", "c.center", dim)
+        parts.append(
+            f"{p}n{t} AS MATERIALIZED (SELECT {'p.' + group + ', ' if group else ''}p.id, c.cluster, {d} AS sq_dist "
+            f"FROM {points} p {on.format(c=f'{p}c{t - 1}')} "
+            f"QUALIFY row_number() OVER (PARTITION BY {'p.' + group + ', ' if group else ''}p.id "
+            f"ORDER BY {_TIE.format(d=d)}, c.cluster) = 1)"
+        )
+        if t > max_iter:
+            break
+        parts.append(
+            f"{p}m{t} AS (SELECT {g}cluster, max(cnt) AS n, list(s ORDER BY j) AS s FROM ("
+            f"SELECT {'n.' + group + ', ' if group else ''}n.cluster, l.j, sum(l.v) AS s, count(*) AS cnt "
+            f"FROM {p}n{t} n JOIN {p}long l USING ({g}id) GROUP BY ALL) GROUP BY ALL)"
+        )
+        mean = f"list_transform(range(1, {dim + 1}), lambda i: m.s[i] / m.n)"
+        parts.append(
+            f"{p}v{t} AS (SELECT {'o.' + group + ', ' if group else ''}o.cluster, o.center AS old, "
+            f"CASE WHEN m.n IS NULL THEN o.center ELSE {mean} END AS new, o.done, o.shift, o.t_final "
+            f"FROM {p}c{t - 1} o LEFT JOIN {p}m{t} m USING ({g}cluster))"
+        )
+        mv = f"sum({_dist('old', 'new', dim)}) OVER ({part})"
+        parts.append(
+            f"{p}c{t} AS MATERIALIZED (SELECT {g}cluster, CASE WHEN done THEN old ELSE new END AS center, "
+            f"done OR {mv} <= {tol!r} OR {t} >= {max_iter} AS done, "
+            f"CASE WHEN done THEN shift ELSE {mv} END AS shift, "
+            f"CASE WHEN done THEN t_final ELSE {t} END AS t_final FROM {p}v{t})"
+        )
+    return ", ".join(parts)
+
+
+def _md5_seeds(name: str, points: str, k: int = 3, group: str | None = None) -> str:
+    g = f"PARTITION BY {group} " if group else ""
+    gc = f"{group}, " if group else ""
+    order = f"ORDER BY md5('1:' || CAST(id AS VARCHAR)), id"
+    return (
+        f"{name} AS (SELECT {gc}CAST(row_number() OVER ({g}{order}) - 1 AS INTEGER) AS cluster, features AS center "
+        f"FROM {points} QUALIFY row_number() OVER ({g}{order}) <= {k}"
+        + (f" AND count(*) OVER (PARTITION BY {group}) >= {k}" if group else "")
+        + ")"
+    )
+
+
+EMBEDDINGS_CLUSTER_ENTRY_SQL = (
+    "WITH ep AS (SELECT vec_id AS id, CAST(embedding AS DOUBLE[]) AS features, 'class_' || CAST(label AS VARCHAR) "
+    "AS label FROM embeddings), "
+    + _md5_seeds("es", "ep")
+    + ", "
+    + _lloyd("e_", "ep", "es", 64)
+    + " SELECT n.cluster, count(*) AS n_rows, sum(n.sq_dist) AS sum_sq_dist, "
+    "count(*) FILTER (WHERE p.label = 'class_' || CAST(n.cluster AS VARCHAR)) AS n_label_match "
+    "FROM e_n101 n JOIN ep p USING (id) GROUP BY n.cluster"
+)
+
+EMBEDDING_KMEANS_SQL = (
+    "WITH lp AS (SELECT scan_id AS id, CAST(embedding AS DOUBLE[]) AS features FROM leaf_embeddings "
+    "WHERE model_tag = 'leafnet-v1' AND embedding IS NOT NULL AND len(embedding) = 32 "
+    "AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))), "
+    + _md5_seeds("ls", "lp")
+    + ", "
+    + _lloyd("l_", "lp", "ls", 32)
+    + " SELECT c.cluster, count(n.id) AS n_points, coalesce(sum(n.sq_dist), 0.0) AS sum_sq_dist, "
+    "CAST(c.t_final AS INTEGER) AS n_iter FROM l_c100 c LEFT JOIN l_n101 n USING (cluster) GROUP BY c.cluster, c.t_final"
+)
+
+LINEITEM_KMEANS_BENCH_SQL = (
+    "WITH li AS (SELECT l_orderkey, l_linenumber, l_returnflag, "
+    "[l_quantity, l_extendedprice, l_discount, l_tax] AS features FROM lineitem "
+    "WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount) AND isfinite(l_tax)), "
+    "lp AS (SELECT row_number() OVER () AS id, * FROM li), "
+    "firsts AS (SELECT features, min(rn) AS first FROM (SELECT features, row_number() OVER (ORDER BY l_orderkey, "
+    "l_linenumber, features[1], features[2], features[3], features[4]) AS rn FROM li) GROUP BY features), "
+    "lsd AS (SELECT CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS cluster, features AS center "
+    "FROM firsts QUALIFY row_number() OVER (ORDER BY first) <= 3), "
+    + _lloyd("b_", "lp", "lsd", 4)
+    + " SELECT c.cluster, c.center, count(n.id) AS n_rows, "
+    "count(n.id) FILTER (WHERE p.l_returnflag = (['A', 'N', 'R'])[c.cluster + 1]) AS n_match, "
+    "CAST(c.t_final AS INTEGER) AS n_iter FROM b_c100 c LEFT JOIN b_n101 n USING (cluster) "
+    "LEFT JOIN lp p ON p.id = n.id GROUP BY c.cluster, c.center, c.t_final"
+)
+
+_SITE_POINTS = (
+    f"{_PARSED}, sp AS (SELECT DISTINCT ON (reading_id) reading_id AS id, site_id, "
+    "[" + ", ".join(_MEAS) + "] AS features FROM parsed p JOIN (SELECT DISTINCT ON (reading_id) reading_id, site_id "
+    "FROM plant_readings) USING (reading_id) WHERE "
+    + " AND ".join(f"coalesce(isfinite({m}), false)" for m in _MEAS)
+    + ")"
+)
+
+KMEANS_PER_SITE_SQL = (
+    f"WITH {_SITE_POINTS}, gp AS (SELECT * FROM sp WHERE site_id IS NOT NULL), "
+    + _md5_seeds("gs", "gp", group="site_id")
+    + ", "
+    + _lloyd("s_", "gp", "gs", 4, group="site_id")
+    + " SELECT c.site_id, c.cluster, c.center, count(n.id) AS n_points, CAST(c.t_final AS INTEGER) AS n_iter "
+    "FROM s_c100 c LEFT JOIN s_n101 n USING (site_id, cluster) GROUP BY c.site_id, c.cluster, c.center, c.t_final"
+)
+
+KMEANS_PER_REGION_SQL = (
+    f"WITH {_SITE_POINTS}, sites AS (SELECT DISTINCT ON (site_id) site_id, region FROM site_registry), "
+    "gp AS (SELECT sp.id, s.region, sp.features FROM sp JOIN sites s USING (site_id) WHERE s.region IS NOT NULL), "
+    + _md5_seeds("gs", "gp", group="region")
+    + ", "
+    + _lloyd("r_", "gp", "gs", 4, group="region")
+    + " SELECT c.region, c.cluster, c.center, count(n.id) AS n_points, CAST(c.t_final AS INTEGER) AS n_iter "
+    "FROM r_c100 c LEFT JOIN r_n101 n USING (region, cluster) GROUP BY c.region, c.cluster, c.center, c.t_final"
+)
+
+
+# ------------------------------------------------------------------- the feed
+
+_EARLIEST = (
+    "earliest AS (SELECT * FROM reading_stream QUALIFY row_number() OVER (PARTITION BY event_id "
+    "ORDER BY arrival_time) = 1)"
+)
+_NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_UNIT = "json_extract_string(payload, '$.unit')"
+_SCALE = f"CASE WHEN {_UNIT} IS NULL THEN 1.0 WHEN {_UNIT} = 'mm' THEN 0.1 END"
+_VALS = [f"TRY_CAST(json_extract(payload, '$.{m}') AS DOUBLE) * ({_SCALE})" for m in _MEAS]
+_OK = (
+    "coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT' AND ("
+    + f"{_SCALE}) IS NOT NULL AND "
+    + " AND ".join(f"json_type(payload, '$.{m}') IN {_NUMERIC}" for m in _MEAS)
+    + " AND "
+    + " AND ".join(f"isfinite({v})" for v in _VALS)
+    + ", false)"
+)
+_PARSED_FEED = (
+    f"{_EARLIEST}, feed AS (SELECT event_id, reading_id, site_id, event_time, arrival_time, species, "
+    f"CASE WHEN json_valid(payload) THEN {_OK} ELSE false END AS valid, payload FROM earliest), "
+    "typed AS (SELECT *, CASE WHEN valid THEN [" + ", ".join(_VALS) + "] END AS features FROM feed)"
+)
+_GIVEN = (
+    "given AS (SELECT DISTINCT cluster, center FROM start_centers WHERE run_name = 'given_k4'), "
+    f"assigned AS (SELECT t.event_id, t.event_time, t.arrival_time, t.species, g.cluster, "
+    f"{_sq('t.features', 'g.center')} AS sq_dist FROM typed t CROSS JOIN given g WHERE t.valid "
+    f"QUALIFY row_number() OVER (PARTITION BY t.event_id ORDER BY {_TIE.format(d=_sq('t.features', 'g.center'))}, "
+    "g.cluster) = 1)"
+)
+
+STREAM_DEDUPE_EVENTS_SQL = (
+    f"WITH {_EARLIEST} SELECT event_id, reading_id, site_id, event_time, arrival_time, payload, species FROM earliest"
+)
+
+STREAM_PARSE_READINGS_SQL = (
+    f"WITH {_PARSED_FEED} SELECT event_id, reading_id, site_id, event_time, features, valid, species FROM typed"
+)
+
+STREAM_ASSIGN_READINGS_SQL = (
+    f"WITH {_PARSED_FEED}, {_GIVEN} SELECT event_id, event_time, cluster, sq_dist FROM assigned"
+)
+
+STREAM_WINDOW_CLUSTER_COUNTS_SQL = (
+    f"WITH {_PARSED_FEED}, {_GIVEN}, w AS (SELECT time_bucket(INTERVAL '1 hour', event_time) AS window_start, "
+    "cluster, arrival_time FROM assigned) SELECT window_start, cluster, count(*) AS n_events FROM w "
+    "WHERE arrival_time <= window_start + INTERVAL '3 hours' GROUP BY window_start, cluster"
+)
+
+STREAM_LABEL_MATCHES_SQL = (
+    f"WITH {_PARSED_FEED}, {_GIVEN}, {_FIELD4}, lab AS (SELECT a.*, c.class_name, "
+    "(SELECT class_name FROM field4 WHERE position = a.cluster) AS named FROM assigned a "
+    f"LEFT JOIN field4 c ON lower(c.class_name) = {_LABEL_KEY.format(c='a.species')}) "
+    "SELECT CAST(arrival_time AS DATE) AS arrival_date, count(*) AS n_events, count(class_name) AS n_labelled, "
+    "count(*) FILTER (WHERE class_name = named) AS n_correct FROM lab GROUP BY ALL"
+)
+
+STREAM_LABEL_CORRECTIONS_SQL = APPLY_LABEL_CORRECTIONS_SQL
+
+SCORE_NEW_READINGS_SQL = (
+    f"{_FIT_PREFIX}, {_PARSED_FEED} SELECT t.event_id, c.cluster, {_sq('t.features', 'c.center')} AS sq_dist "
+    f"FROM typed t CROSS JOIN {_LAST} c WHERE t.valid "
+    f"QUALIFY row_number() OVER (PARTITION BY t.event_id ORDER BY {_TIE.format(d=_sq('t.features', 'c.center'))}, "
+    "c.cluster) = 1"
+)
+
+# ---------------------------------------------------------------- predictors
+
+_SPLIT_AT = "TIMESTAMPTZ '2025-09-01 00:00:00+00'"
+_LABELLED = (
+    f"{_PARSED}, {_POINTS}, {_FIELD4}, obs AS (SELECT DISTINCT ON (reading_id) reading_id, observed_at "
+    "FROM plant_readings), lp AS (SELECT p.reading_id AS id, p.features, c.class_name AS actual, c.position, "
+    f"CASE WHEN o.observed_at < {_SPLIT_AT} THEN 'train' WHEN o.observed_at >= {_SPLIT_AT} THEN 'test' END AS part "
+    "FROM points p JOIN obs o USING (reading_id) "
+    f"LEFT JOIN field4 c ON lower(c.class_name) = {_LABEL_KEY.format(c='p.species')})"
+)
+
+NEAREST_CENTROID_SPECIES_SQL = (
+    f"WITH {_LABELLED}, means AS (SELECT actual, min(position) AS position, ["
+    + ", ".join(f"avg(features[{i}])" for i in range(1, 5))
+    + "] AS center FROM lp WHERE part = 'train' AND actual IS NOT NULL GROUP BY actual) "
+    f"SELECT t.id AS reading_id, m.actual AS predicted, t.actual FROM lp t CROSS JOIN means m WHERE t.part = 'test' "
+    f"QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY {_TIE.format(d=_sq('t.features', 'm.center'))}, "
+    "m.position) = 1"
+)
+
+CLUSTER_SPECIES_PREDICTOR_SQL = (
+    f"WITH {_LABELLED}, tr AS (SELECT * FROM lp WHERE part = 'train'), "
+    + _md5_seeds("ts", "tr", k=4)
+    + ", "
+    + _lloyd("k_", "tr", "ts", 4)
+    + ", conf AS (SELECT n.cluster, t.actual, min(t.position) AS position, count(*) AS n FROM k_n101 n "
+    "JOIN tr t USING (id) WHERE t.actual IS NOT NULL GROUP BY ALL), "
+    "names AS (SELECT cluster, actual AS name FROM conf QUALIFY row_number() OVER (PARTITION BY cluster "
+    "ORDER BY n DESC, position) = 1), "
+    "te AS (SELECT * FROM lp WHERE part = 'test'), "
+    f"tn AS (SELECT t.id, t.actual, c.cluster FROM te t CROSS JOIN k_c100 c "
+    f"QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY {_TIE.format(d=_sq('t.features', 'c.center'))}, "
+    "c.cluster) = 1) "
+    "SELECT tn.id AS reading_id, tn.cluster, nm.name AS predicted, tn.actual FROM tn LEFT JOIN names nm USING (cluster)"
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clusterframe.plans import evaluation, quality, reference_sql as ref, standard, variants
+from clusterframe.plans import evaluation, predict, quality, reference_sql as ref, shared_tables, standard, streams, variants
 from helpers import assert_same, duckdb_rows
 
 CASES = [
@@ -61,6 +61,20 @@ FIT_CASES = [
     ("ADJUSTED_RAND_INDEX_SQL", evaluation.adjusted_rand_index),
     ("SITE_CLUSTER_MIX_SQL", evaluation.site_cluster_mix),
     ("STANDARDIZE_FEATURES_SQL", variants.standardize_features),
+    ("KMEANS_PER_SITE_SQL", variants.kmeans_per_site),
+    ("KMEANS_PER_REGION_SQL", variants.kmeans_per_region),
+    ("LINEITEM_KMEANS_BENCH_SQL", shared_tables.lineitem_kmeans_bench),
+    ("EMBEDDINGS_CLUSTER_ENTRY_SQL", shared_tables.embeddings_cluster_entry),
+    ("EMBEDDING_KMEANS_SQL", variants.embedding_kmeans),
+    ("STREAM_DEDUPE_EVENTS_SQL", streams.stream_dedupe_events),
+    ("STREAM_PARSE_READINGS_SQL", streams.stream_parse_readings),
+    ("STREAM_ASSIGN_READINGS_SQL", streams.stream_assign_readings),
+    ("STREAM_WINDOW_CLUSTER_COUNTS_SQL", streams.stream_window_cluster_counts),
+    ("STREAM_LABEL_MATCHES_SQL", streams.stream_label_matches),
+    ("STREAM_LABEL_CORRECTIONS_SQL", streams.stream_label_corrections),
+    ("SCORE_NEW_READINGS_SQL", predict.score_new_readings),
+    ("NEAREST_CENTROID_SPECIES_SQL", predict.nearest_centroid_species),
+    ("CLUSTER_SPECIES_PREDICTOR_SQL", predict.cluster_species_predictor),
 ]
 
 
