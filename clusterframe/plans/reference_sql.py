@@ -574,7 +574,7 @@ STREAM_LABEL_MATCHES_SQL = (
     f"WITH {_PARSED_FEED}, {_GIVEN}, {_FIELD4}, lab AS (SELECT a.*, c.class_name, "
     "(SELECT class_name FROM field4 WHERE position = a.cluster) AS named FROM assigned a "
     f"LEFT JOIN field4 c ON lower(c.class_name) = {_LABEL_KEY.format(c='a.species')}) "
-    "SELECT CAST(arrival_time AS DATE) AS arrival_date, count(*) AS n_events, count(class_name) AS n_labelled, "
+    "SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_date, count(*) AS n_events, count(class_name) AS n_labelled, "
     "count(*) FILTER (WHERE class_name = named) AS n_correct FROM lab GROUP BY ALL"
 )
 
