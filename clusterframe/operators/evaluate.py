@@ -64,16 +64,30 @@ def best_permutation(conf: DataFrame, classes: Sequence[str], k: int) -> DataFra
 
 
 def adjusted_rand_index(conf: DataFrame, class_col: str = "class_name") -> DataFrame:
-    """``n_points, ari`` from contingency counts (Hubert and Arabie form); null when undefined."""
+    """``n_points, ari`` from contingency counts (Hubert and Arabie form); null when undefined.
+
+    Row and column totals come from window sums over the small contingency
+    table; each total is counted once, on the first cell of its row or column.
+    """
     used = conf.where(F.col(class_col).isNotNull())
 
     def pairs(c):
         return c * (c - F.lit(1)) / F.lit(2.0)
 
-    cells = used.agg(F.sum(pairs(F.col("n"))).alias("sum_ij"), F.sum("n").alias("n_points"))
-    rows_ = used.groupBy("cluster").agg(F.sum("n").alias("a")).agg(F.sum(pairs(F.col("a"))).alias("sum_a"))
-    cols_ = used.groupBy(class_col).agg(F.sum("n").alias("b")).agg(F.sum(pairs(F.col("b"))).alias("sum_b"))
-    t = cells.crossJoin(rows_).crossJoin(cols_)
+    by_cluster = Window.partitionBy("cluster")
+    by_class = Window.partitionBy(class_col)
+    cells = (
+        used.withColumn("a", F.sum("n").over(by_cluster))
+        .withColumn("b", F.sum("n").over(by_class))
+        .withColumn("first_a", F.row_number().over(by_cluster.orderBy(class_col)) == 1)
+        .withColumn("first_b", F.row_number().over(by_class.orderBy("cluster")) == 1)
+    )
+    t = cells.agg(
+        F.sum(pairs(F.col("n"))).alias("sum_ij"),
+        F.sum("n").alias("n_points"),
+        F.sum(F.when(F.col("first_a"), pairs(F.col("a")))).alias("sum_a"),
+        F.sum(F.when(F.col("first_b"), pairs(F.col("b")))).alias("sum_b"),
+    )
     expected = F.col("sum_a") * F.col("sum_b") / pairs(F.col("n_points"))
     maximum = (F.col("sum_a") + F.col("sum_b")) / F.lit(2.0)
     ari = F.when(maximum != expected, (F.col("sum_ij") - expected) / (maximum - expected))

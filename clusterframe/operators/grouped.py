@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,10 +63,11 @@ def fit_grouped(points: DataFrame, group_col: str, inits: dict, tol: float = 0.0
     history = {g: [c] for g, c in inits.items()}
     shifts: dict = {g: [] for g in inits}
     active = list(inits)
+    data = points.select(group_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
     while active:
         cur = {g: history[g][-1] for g in active}
         cdf = _centers_frame(spark, group_col, group_type, cur)
-        joined = _join_centers(points, cdf, group_col, len(cur), broadcast_limit)
+        joined = _join_centers(data, cdf, group_col, len(cur), broadcast_limit)
         x = F.col(features_col)
         d = max(len(c[0]) for c in cur.values())
         tagged = joined.select(group_col, nearest_in(x, F.col("_centers")).cluster.alias("cluster"), x.alias("x"))
@@ -83,6 +85,7 @@ def fit_grouped(points: DataFrame, group_col: str, inits: dict, tol: float = 0.0
             if not (shift <= tol or len(shifts[g]) >= max_iter):
                 still.append(g)
         active = still
+    data.unpersist()
     fits = {g: KMeansFit(tol=tol, max_iter=max_iter, history=history[g], shifts=shifts[g]) for g in inits}
     return GroupedFit(group_col, group_type, fits)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterframe.functions.vectors import TIE_SCALE, UNROLL_LIMIT, nearest_center, seed_order_key, sq_distance
-from clusterframe.session import stage
+from clusterframe.session import cached, stage
 
 CENTERS_SCHEMA = T.StructType(
     [T.StructField("cluster", T.IntegerType(), False), T.StructField("center", T.ArrayType(T.DoubleType()), False)]
@@ -104,17 +104,6 @@ def assign(points: DataFrame, centers: Sequence[Sequence[float]], features_col:
     ).drop("_near")
 
 
-def distances(points: DataFrame, centers: DataFrame, id_col: str = "reading_id",
-              features_col: str = "features") -> DataFrame:
-    """Every (point, center) pair with its squared distance.
-
-    ``centers`` is a k-row table; it is broadcast, so the points are not shuffled.
-    """
-    return points.crossJoin(F.broadcast(centers.select("cluster", F.col("center")))).select(
-        id_col, "cluster", sq_distance(F.col(features_col), F.col("center")).alias("sq_dist")
-    )
-
-
 def cluster_stats(assigned: DataFrame, dim: int | None = None, features_col: str = "features") -> DataFrame:
     """``cluster, n, vector_sum`` for each cluster with at least one point.
 
@@ -271,7 +260,8 @@ def fit(
     ``points`` must hold validated vectors (see ``operators.points``).  Unless
     ``staged`` says the input is already a written table, the needed columns are
     staged to the shared folder first so that iterations re-read them instead of
-    recomputing the input plan.
+    recomputing the input plan; during the loop the feature column is also
+    kept in executor memory.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -282,13 +272,14 @@ def fit(
         centers = check_centers(init)
     history = [centers]
     shifts: list[float] = []
-    while True:
-        stats = lloyd_pass(src, centers, features_col)
-        centers, shift = step(centers, stats)
-        history.append(centers)
-        shifts.append(shift)
-        if shift <= tol or len(shifts) >= max_iter:
-            break
+    with cached(src.select(features_col)) as data:
+        while True:
+            stats = lloyd_pass(data, centers, features_col)
+            centers, shift = step(centers, stats)
+            history.append(centers)
+            shifts.append(shift)
+            if shift <= tol or len(shifts) >= max_iter:
+                break
     return KMeansFit(tol=tol, max_iter=max_iter, history=history, shifts=shifts)
 
 
@@ -458,19 +449,20 @@ def fit_many(points: DataFrame, specs: dict, features_col: str = "features") ->
     history = {key: [specs[key].init] for key in keys}
     shifts: dict = {key: [] for key in keys}
     active = list(keys)
-    while active:
-        sub = {key: specs[key] for key in active}
-        cur = {key: history[key][-1] for key in active}
-        size = sum(len(c) * len(c[0]) for c in cur.values())
-        stats = (_spark_stats if size <= UNROLL_LIMIT else _arrow_stats)(points, sub, cur, features_col)
-        still = []
-        for key in active:
-            new, shift = step(cur[key], stats[key])
-            history[key].append(new)
-            shifts[key].append(shift)
-            if not (shift <= specs[key].tol or len(shifts[key]) >= specs[key].max_iter):
-                still.append(key)
-        active = still
+    with cached(points) as data:
+        while active:
+            sub = {key: specs[key] for key in active}
+            cur = {key: history[key][-1] for key in active}
+            size = sum(len(c) * len(c[0]) for c in cur.values())
+            stats = (_spark_stats if size <= UNROLL_LIMIT else _arrow_stats)(data, sub, cur, features_col)
+            still = []
+            for key in active:
+                new, shift = step(cur[key], stats[key])
+                history[key].append(new)
+                shifts[key].append(shift)
+                if not (shift <= specs[key].tol or len(shifts[key]) >= specs[key].max_iter):
+                    still.append(key)
+            active = still
     return {
         key: KMeansFit(tol=specs[key].tol, max_iter=specs[key].max_iter, history=history[key], shifts=shifts[key])
         for key in keys

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 def standardize(points: DataFrame, dim: int, features_col: str = "features", out: str = "z") -> DataFrame:
     """Adds ``out``: per position (x - mean) / population sd over all points, 0 where sd is 0.
 
-    The statistics are one global aggregate row, cross-joined back as a
-    broadcast; nothing is collected to the Spark driver.
+    The statistics are one global aggregate of 2*dim numbers, computed in one
+    pass and applied as constants.
     """
     x = F.col(features_col)
     stats = points.agg(
-        F.array(*[F.avg(x[i]) for i in range(dim)]).alias("_mean"),
-        F.array(*[F.stddev_pop(x[i]) for i in range(dim)]).alias("_sd"),
+        *[F.avg(x[i]).alias(f"m{i}") for i in range(dim)], *[F.stddev_pop(x[i]).alias(f"s{i}") for i in range(dim)]
+    ).collect()[0]
+    z = F.array(
+        *[
+            F.lit(0.0)
+            if stats[f"s{i}"] in (None, 0.0)
+            else (x[i] - F.lit(float(stats[f"m{i}"]))) / F.lit(float(stats[f"s{i}"]))
+            for i in range(dim)
+        ]
     )
-    joined = points.crossJoin(F.broadcast(stats))
-    z = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.when(F.get(F.col("_sd"), i) == F.lit(0.0), F.lit(0.0)).otherwise(
-            (F.get(x, i) - F.get(F.col("_mean"), i)) / F.get(F.col("_sd"), i)
-        ),
-    )
-    return joined.withColumn(out, z).drop("_mean", "_sd")
+    return points.withColumn(out, z)

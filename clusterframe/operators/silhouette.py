@@ -155,6 +155,7 @@ def sampled_silhouette(assigned: DataFrame, k: int, dim: int, sample_size: int =
     totals = partial.groupBy("i").agg(F.array(*[F.sum(F.col("s")[c]) for c in range(k)]).alias("s"))
     owners = spark.createDataFrame([(i, c) for i, c in enumerate(qc)], "i bigint, qc int")
     scored = totals.join(owners, "i").withColumn("qw", F.lit(1)).withColumn("sil", silhouette_from_sums(sizes))
-    est = scored.agg((F.sum("sil") / F.count(F.lit(1))).alias("mean_silhouette"))
-    total = assigned.agg(F.count(F.lit(1)).alias("n_points"))
-    return total.crossJoin(est).select("n_points", "mean_silhouette")
+    return scored.agg(
+        F.lit(sum(sizes.values())).cast("bigint").alias("n_points"),
+        (F.sum("sil") / F.count(F.lit(1))).alias("mean_silhouette"),
+    )

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,3 +53,17 @@ def stage(df: DataFrame, name: str, partition_by: str | None = None) -> DataFram
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in executor memory (spilling to disk) for the duration of a loop.
+
+    Meant for staged tables: a lost block is rebuilt by re-reading the
+    written files, not by recomputing the plan that produced them.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
