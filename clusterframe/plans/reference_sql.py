@@ -622,3 +622,49 @@ CLUSTER_SPECIES_PREDICTOR_SQL = (
     "c.cluster) = 1) "
     "SELECT tn.id AS reading_id, tn.cluster, nm.name AS predicted, tn.actual FROM tn LEFT JOIN names nm USING (cluster)"
 )
+
+
+ELBOW_COSTS_SQL = (
+    f"WITH {_PARSED}, {_POINTS}, "
+    "kp AS (SELECT r.k, p.reading_id AS id, p.features FROM points p CROSS JOIN range(1, 11) r(k)), "
+    "drawn AS (SELECT CAST(row_number() OVER (ORDER BY md5('1:' || CAST(reading_id AS VARCHAR)), reading_id) - 1 "
+    "AS INTEGER) AS cluster, features AS center FROM points "
+    "QUALIFY row_number() OVER (ORDER BY md5('1:' || CAST(reading_id AS VARCHAR)), reading_id) <= 10), "
+    "ks AS (SELECT r.k, d.cluster, d.center FROM drawn d JOIN range(1, 11) r(k) ON d.cluster < r.k), "
+    + _lloyd("k_", "kp", "ks", 4, group="k")
+    + " SELECT CAST(c.k AS INTEGER) AS k, CAST(max(c.t_final) AS INTEGER) AS n_iter, "
+    "(SELECT sum(sq_dist) FROM k_n101 n WHERE n.k = c.k) AS cost, "
+    "(SELECT CAST(count(DISTINCT cluster) AS INTEGER) FROM k_n101 n WHERE n.k = c.k) AS n_nonempty "
+    "FROM k_c100 c GROUP BY c.k"
+)
+
+STANDARDIZED_KMEANS_FIT_SQL = (
+    f"WITH {_PARSED}, {_POINTS}, st AS (SELECT "
+    + ", ".join(f"avg(features[{i}]) AS m{i}, stddev_pop(features[{i}]) AS s{i}" for i in range(1, 5))
+    + " FROM points), zp AS (SELECT reading_id AS id, features AS cm, ["
+    + ", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE (features[{i}] - m{i}) / s{i} END" for i in range(1, 5))
+    + "] AS features FROM points, st), "
+    + _md5_seeds("zs", "zp")
+    + ", "
+    + _lloyd("z_", "zp", "zs", 4)
+    + " SELECT c.cluster, c.center AS center_z, count(n.id) AS n_points, CASE WHEN count(n.id) > 0 THEN ["
+    + ", ".join(f"avg(p.cm[{i}])" for i in range(1, 5))
+    + "] END AS center_cm, CAST(c.t_final AS INTEGER) AS n_iter FROM z_c100 c LEFT JOIN z_n101 n USING (cluster) "
+    "LEFT JOIN zp p ON p.id = n.id GROUP BY c.cluster, c.center, c.t_final"
+)
+
+EMBEDDING_SPECIES_PREDICTOR_SQL = (
+    f"WITH {_FIELD4}, le AS (SELECT scan_id, CAST(embedding AS DOUBLE[]) AS features, species, captured_at "
+    "FROM leaf_embeddings WHERE model_tag = 'leafnet-v1' AND embedding IS NOT NULL AND len(embedding) = 32 "
+    "AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))), "
+    "lab AS (SELECT l.scan_id, l.features, c.class_name AS actual, c.position, "
+    f"CASE WHEN l.captured_at < {_SPLIT_AT} THEN 'train' ELSE 'test' END AS part FROM le l "
+    f"LEFT JOIN field4 c ON lower(c.class_name) = {_LABEL_KEY.format(c='l.species')}), "
+    "long AS (SELECT actual, position, generate_subscripts(features, 1) AS j, unnest(features) AS v FROM lab "
+    "WHERE part = 'train' AND actual IS NOT NULL), "
+    "means AS (SELECT actual, min(position) AS position, list(m ORDER BY j) AS center FROM "
+    "(SELECT actual, position, j, avg(v) AS m FROM long GROUP BY ALL) GROUP BY actual) "
+    "SELECT t.scan_id, m.actual AS predicted, t.actual FROM lab t CROSS JOIN means m WHERE t.part = 'test' "
+    f"QUALIFY row_number() OVER (PARTITION BY t.scan_id ORDER BY {_TIE.format(d=_dist('t.features', 'm.center', 32))}, "
+    "m.position) = 1"
+)

@@ -75,6 +75,9 @@ FIT_CASES = [
     ("SCORE_NEW_READINGS_SQL", predict.score_new_readings),
     ("NEAREST_CENTROID_SPECIES_SQL", predict.nearest_centroid_species),
     ("CLUSTER_SPECIES_PREDICTOR_SQL", predict.cluster_species_predictor),
+    ("ELBOW_COSTS_SQL", variants.elbow_costs),
+    ("STANDARDIZED_KMEANS_FIT_SQL", variants.standardized_kmeans_fit),
+    ("EMBEDDING_SPECIES_PREDICTOR_SQL", predict.embedding_species_predictor),
 ]
 
 
