@@ -76,12 +76,15 @@ def read_readings_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as survey CSV files (null and empty text both as an empty field)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    """Write ``df`` as survey CSV files (null and empty text both as an empty field).
+
+    The target must not exist yet.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("sep", sep).csv(path)
 
 
 def ingest_readings(spark: SparkSession, csv_path: str, table_path: str, sep: str = ",") -> DataFrame:
-    """Load delivered CSV files into the typed readings Parquet table and return it."""
+    """Load delivered CSV files into a new typed readings Parquet table and return it."""
     typed = read_readings_csv(spark, csv_path, sep)
-    typed.write.mode("overwrite").parquet(table_path)
+    typed.write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path).select(*[F.col(f.name) for f in READINGS_SCHEMA.fields])

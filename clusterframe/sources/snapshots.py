@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 
 def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", column: str = "iteration") -> None:
-    """Write ``df`` partitioned by ``column``, replacing earlier output at ``path``.
+    """Write ``df`` partitioned by ``column``, one ``<column>=<t>`` folder per iteration.
 
-    Each iteration lands in its own ``<column>=<t>`` folder, so one snapshot can
-    be read alone with partition pruning.
+    Earlier output for the iterations being written is replaced; nothing else
+    under ``path`` is touched (dynamic partition overwrite), so writing twice
+    gives the same content as writing once.  One snapshot can be read alone
+    with partition pruning.
     """
-    df.write.mode("overwrite").partitionBy(column).format(fmt).save(path)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .format(fmt)
+        .save(path)
+    )
 
 
 def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet", column: str = "iteration") -> DataFrame:
