@@ -13,6 +13,10 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Letters, plain punctuation and single line breaks: tokens never span two of these.
 _PARTS = re.compile(r"[^\W\d_]+|[,.;:!?]+|\n(?=\S)")
 
+_SHOWN = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+#: The printable character that stands for each byte in byte-level vocabularies: itself, or one from 256 on.
+PRINTABLE_BYTES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - _SHOWN))}
+
 
 class PieceEncoder:
     """Encodes texts exactly as the tokenizers library does, without special tokens added.
@@ -61,6 +65,10 @@ def _parts(piece: str) -> list[str]:
     return parts if sum(map(len, parts)) == len(piece) else [piece]
 
 
+def _printable(word: str) -> str:
+    return word.encode().decode("latin-1").translate(PRINTABLE_BYTES)
+
+
 class _Pieces(dict):
     """Ids by piece.  When it is full, pieces not used since it last was are forgotten."""
 
@@ -70,7 +78,19 @@ class _Pieces(dict):
         self._inner = self if inner is None else inner
         self._older: dict[str, bytes] = {}
 
+        normalizer, cut = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._normalise = normalizer.normalize_str if normalizer else str
+        self._model = tokenizer.model
+        # What stands for the space in front of a word, if the model takes bytes as printable characters.
+        word = cut.pre_tokenize_str(self._normalise(f"{before}\u00e9a"))[-1][0]
+        self._mark = word.removesuffix(_printable("\u00e9a")) if word.endswith(_printable("\u00e9a")) else None
+
     def ids(self, piece: str) -> bytes:
+        if self._mark is not None and piece.isalpha():
+            word = self._normalise(piece)
+            if word.isalpha():
+                # Letters are one word: the model alone gives their ids, without the steps around it.
+                return array("I", [t.id for t in self._model.tokenize(self._mark + _printable(word))]).tobytes()
         ids = self._tokenizer.encode(self._before + piece, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
@@ -81,12 +101,13 @@ class _Pieces(dict):
         ids = self._older.get(piece)
         if ids is None:
             if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-                return self[piece[:-1]] + self._inner[piece[-1]]
-            if not piece or piece != piece.strip() and piece != "\n":
+                ids = self[piece[:-1]] + self._inner[piece[-1]]
+            elif not piece or piece != piece.strip() and piece != "\n":
                 raise _OddSpace
-            first, *rest = _parts(piece)
-            ids = self[first] + b"".join([self._inner[x] for x in rest]) if rest else self.ids(piece)
-            if rest or len(piece) > 64:
+            else:
+                first, *rest = [piece] if piece.isalpha() else _parts(piece)
+                ids = self[first] + b"".join([self._inner[x] for x in rest]) if rest else self.ids(piece)
+            if len(piece) > 24:
                 return ids
         if len(self) >= self._keep:
             self._older = dict(self)
