@@ -9,14 +9,15 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distances that agree after scaling by TIE_SCALE and rounding count as ties
-# (then the lowest cluster wins): exact ties in exact arithmetic, such as a
-# point halfway between two means, survive the rounding noise of sums taken
-# in different orders.
-TIE_SCALE = 1e9
+# Distances count as ties (then the lowest cluster wins) when they differ by less
+# than this share of |point|^2 + |center|^2, some tens of rounding units: a point
+# halfway between two means stays a tie whatever order the sums were taken in,
+# and no real difference is lost, however large or small the values are.
+TIE_SHARE = 1e-14
 
 # Above this many center values the nearest-center search folds over one array
 # literal with higher-order functions instead of unrolling into one expression.
@@ -69,20 +70,13 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.from_json(F.lit(json.dumps([[float(v) for v in c] for c in centers])), "array<array<double>>")
 
 
-def tie_key_sql(d: str) -> str:
-    """SQL for the comparison key of a distance (see ``TIE_SCALE``)."""
-    return f"floor(({d}) * {TIE_SCALE!r}D + 0.5D)"
-
-
 def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bool | None = None) -> Column:
-    """``struct<tie_key, cluster int, sq_dist double>`` of the nearest center to array column ``features``.
-
-    Ties (equal ``tie_key``) go to the lowest cluster number, since structs
-    compare field by field.
-    Small problems are unrolled into one arithmetic expression that whole-stage
-    code generation compiles; larger ones fold over one array literal.  Either
-    way the expression is parsed from one SQL string, which keeps planning cost
-    flat in the number of center values.  ``unroll`` overrides the choice, for
+    """``struct<cluster int, sq_dist double>`` of the nearest center to array column ``features``.
+
+    Among centers whose distances are ties (see ``TIE_SHARE``) the lowest cluster
+    number wins; ``sq_dist`` is the smallest distance.  Small problems are unrolled
+    into one arithmetic expression that whole-stage code generation compiles;
+    larger ones fold over one array literal.  ``unroll`` overrides the choice, for
     callers that put several of these in one projection.
     """
     k = len(centers)
@@ -93,33 +87,41 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bo
         raise ValueError("all centers must have the same length")
     if (k * d <= UNROLL_LIMIT) if unroll is None else unroll:
         xs = [f"{_quote(features)}[{i}]" for i in range(d)]
-        candidates = []
-        for i, c in enumerate(centers):
-            d = _distance_sql(xs, c)
-            candidates.append(f"named_struct('tie_key', {tie_key_sql(d)}, 'cluster', {i}, 'sq_dist', {d})")
-        return F.expr(candidates[0] if k == 1 else "least(" + ", ".join(candidates) + ")")
+        distances = [f"({_distance_sql(xs, c)})" for c in centers]
+        least = distances[0] if k == 1 else f"least({', '.join(distances)})"
+        size = " + ".join(f"{x} * {x}" for x in xs)
+        tests = [
+            f"when {dist} - {least} <= {TIE_SHARE!r}D * ({size} + {_double(sum(v * v for v in c))}) then {i}"
+            for i, (dist, c) in enumerate(zip(distances, centers, strict=True))
+        ]
+        cluster = f"case {' '.join(tests)} end" if k > 1 else "0"
+        return F.expr(f"named_struct('cluster', {cluster}, 'sq_dist', {least})")
     return nearest_in(F.col(features), centers_literal(centers))
 
 
-def tie_key(d: Column) -> Column:
-    return F.floor(d * F.lit(TIE_SCALE) + F.lit(0.5))
+def nearest_in(features: Column, centers: Column) -> Column:
+    """Nearest of an ``array<array<double>>`` column of centers: ``struct<cluster, sq_dist>``."""
 
+    def size(v: Column) -> Column:
+        return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
 
-def nearest_in(features: Column, centers: Column) -> Column:
-    """Nearest of an ``array<array<double>>`` column of centers: ``struct<tie_key, cluster, sq_dist>``."""
-    return F.array_min(
-        F.transform(
-            centers,
-            lambda c, i: F.named_struct(
-                F.lit("tie_key"),
-                tie_key(sq_distance(features, c)),
-                F.lit("cluster"),
-                i,
-                F.lit("sq_dist"),
-                sq_distance(features, c),
-            ),
-        )
-    )
+    def pick(distances: Column) -> Column:
+        least = F.array_min(distances)
+        room = F.transform(centers, lambda c: F.lit(TIE_SHARE) * (size(features) + size(c)))
+        tied = F.zip_with(distances, room, lambda d, r: d - least <= r)
+        return F.struct((F.array_position(tied, True) - 1).cast("int").alias("cluster"), least.alias("sq_dist"))
+
+    # The distances are computed once, as the only element that is transformed.
+    return F.transform(F.array(F.transform(centers, lambda c: sq_distance(features, c))), pick)[0]
+
+
+def nearest_rows(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Cluster of every row by the rule of ``nearest_center``."""
+    distances = np.zeros((len(rows), len(centers)))
+    for x, c in zip(rows.T, centers.T, strict=True):
+        distances += (x[:, None] - c[None, :]) ** 2
+    room = TIE_SHARE * ((rows**2).sum(1)[:, None] + (centers**2).sum(1)[None, :])
+    return (distances - distances.min(1, keepdims=True) <= room).argmax(1)
 
 
 def valid_vector(v: Column, dim: int | None = None) -> Column:

@@ -72,7 +72,8 @@ def adjusted_rand_index(conf: DataFrame, class_col: str = "class_name") -> DataF
     used = conf.where(F.col(class_col).isNotNull())
 
     def pairs(c):
-        return c * (c - F.lit(1)) / F.lit(2.0)
+        c = c.cast("double")
+        return c * (c - F.lit(1.0)) / F.lit(2.0)
 
     by_cluster = Window.partitionBy("cluster")
     by_class = Window.partitionBy(class_col)
@@ -88,7 +89,7 @@ def adjusted_rand_index(conf: DataFrame, class_col: str = "class_name") -> DataF
         F.sum(F.when(F.col("first_a"), pairs(F.col("a")))).alias("sum_a"),
         F.sum(F.when(F.col("first_b"), pairs(F.col("b")))).alias("sum_b"),
     )
-    expected = F.col("sum_a") * F.col("sum_b") / pairs(F.col("n_points"))
+    expected = F.try_divide(F.col("sum_a") * F.col("sum_b"), pairs(F.col("n_points")))
     maximum = (F.col("sum_a") + F.col("sum_b")) / F.lit(2.0)
     ari = F.when(maximum != expected, (F.col("sum_ij") - expected) / (maximum - expected))
     return t.select(F.coalesce(F.col("n_points"), F.lit(0)).cast("bigint").alias("n_points"), ari.alias("ari"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterframe.functions.vectors import TIE_SCALE, UNROLL_LIMIT, nearest_center, seed_order_key, sq_distance
+from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center, nearest_rows, seed_order_key, sq_distance
 from clusterframe.session import cached, stage
 
 CENTERS_SCHEMA = T.StructType(
@@ -74,13 +74,12 @@ def sample_centers(points: DataFrame, k: int = 3, seed: int = 1, id_col: str | N
     cols = [(F.row_number().over(w) - 1).cast("int").alias("cluster")]
     if id_col is not None:
         cols.append(F.col(id_col))
-    enough = F.count(F.lit(1)).over(Window.partitionBy()) >= F.lit(k)
-    cols.append(
-        F.when(enough, F.col(features_col))
-        .otherwise(F.raise_error(F.lit(f"fewer than {k} points to draw seeds from")))
-        .alias("center")
-    )
-    return top.select(*cols)
+    cols.append(F.col(features_col).alias("center"))
+    # A left join keeps a row to fail on when there is no point at all.
+    drawn = top.agg(F.count(F.lit(1)).alias("_n")).join(top.select(*cols), F.lit(True), "left")
+    few = F.raise_error(F.lit(f"fewer than {k} points to draw seeds from"))
+    center = F.when(F.col("_n") >= F.lit(k), F.col("center")).otherwise(few).alias("center")
+    return drawn.select("cluster", *([id_col] if id_col is not None else []), center)
 
 
 def collect_seeds(points: DataFrame, k: int, seed: int = 1, id_col: str | None = "reading_id",
@@ -392,11 +391,7 @@ def _arrow_stats(points: DataFrame, specs: dict, centers: dict, features_col: st
                 sub = xs[pdf[f"_w{j}"].to_numpy(dtype=bool)][:, dims]
                 if not len(sub):
                     continue
-                d2 = np.zeros((len(sub), len(c)))
-                for t in range(len(dims)):
-                    diff = sub[:, t][:, None] - c[:, t][None, :]
-                    d2 += diff * diff
-                lab = np.floor(d2 * TIE_SCALE + 0.5).argmin(axis=1)
+                lab = nearest_rows(sub, c)
                 counts, sums = acc[j]
                 counts += np.bincount(lab, minlength=len(c))
                 for t in range(len(dims)):

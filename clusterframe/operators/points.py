@@ -87,11 +87,12 @@ def readings_points(
 
     One row per distinct reading whose measurements all parse to finite numbers;
     finite outliers stay.  Only the needed columns are read, and invalid rows are
-    dropped before the de-duplicating shuffle.
+    dropped before the de-duplicating shuffle.  Repeated readings are exact copies,
+    so whole rows are compared, which needs no sort.
     """
     typed = cast_features(raw.select(id_col, *features, *keep), features)
     pts = assemble(typed, list(features), on_invalid="drop").select(id_col, "features", *keep)
-    return dedupe_by(pts, id_col)
+    return pts.distinct()
 
 
 def feature_columns(features: Column, names: Sequence[str]) -> list[Column]:

@@ -16,13 +16,18 @@ def dedupe_readings(spark: SparkSession, base: str) -> DataFrame:
     return raw_readings(spark, base).dropDuplicates(["reading_id"])
 
 
-def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Status and reason of every raw row; writes the valid points and the quarantine."""
+def quarantine_bad_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Status and reason of every raw row.
+
+    ``out``, a new folder, gets the valid points and the quarantined rows, these
+    with their measurements as typed.
+    """
     raw = raw_readings(spark, base)
     statuses = q.quarantine(raw.select("reading_id", *MEASUREMENTS))
-    out = scratch_path(spark, "quarantine")
-    readings_points(raw).write.mode("overwrite").parquet(f"{out}/points")
-    statuses.where("status = 'quarantined'").write.mode("overwrite").parquet(f"{out}/quarantined")
+    out = out or scratch_path(spark, "quarantine")
+    readings_points(raw).write.parquet(f"{out}/points")
+    typed = raw.select("reading_id", *MEASUREMENTS).distinct()
+    statuses.where("status = 'quarantined'").join(typed, "reading_id").write.parquet(f"{out}/quarantined")
     return statuses
 
 

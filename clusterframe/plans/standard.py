@@ -117,13 +117,13 @@ def fit_summary(spark: SparkSession, base: str) -> DataFrame:
     return standard_run(spark, base, keep=()).fit.summary_df(spark)
 
 
-def train_readings_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    """End-to-end training: history and summary written, final sizes returned."""
+def train_readings_kmeans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """End-to-end training: history and summary written to ``out``, a new folder, final sizes returned."""
     run = standard_run(spark, base, keep=())
     f = run.fit
-    out = scratch_path(spark, "train")
-    f.history_df(spark).write.mode("overwrite").parquet(f"{out}/history")
-    f.summary_df(spark).write.mode("overwrite").parquet(f"{out}/summary")
+    out = out or scratch_path(spark, "train")
+    f.history_df(spark).write.parquet(f"{out}/history")
+    f.summary_df(spark).write.parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     stats = km.final_assignment_stats(assign_final(run.points, f.centers), f.k)
     return summary.join(stats, "cluster").select(
@@ -212,7 +212,7 @@ def binned_pair_plot(spark: SparkSession, base: str, width: float = 0.25) -> Dat
     return binned_pairs(pair_rows(rows, MEASUREMENTS), width)
 
 
-def replay_readings_snapshots(spark: SparkSession, base: str) -> DataFrame:
+def replay_readings_snapshots(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replay with labels checked, per (iteration, cluster).
 
     Also writes the pair-plot rows and the label-check rows, one folder per
@@ -220,7 +220,7 @@ def replay_readings_snapshots(spark: SparkSession, base: str) -> DataFrame:
     it from one scan instead of caching n(T+1) rows.
     """
     _, rows = _checked(spark, base, extra=("features",))
-    out = scratch_path(spark, "replay")
+    out = out or scratch_path(spark, "replay")
     write_snapshots(pair_rows(rows, MEASUREMENTS), f"{out}/pair_points")
     write_snapshots(check_points_rows(rows), f"{out}/check_points")
     return rows.groupBy("iteration", "cluster").agg(
@@ -230,9 +230,24 @@ def replay_readings_snapshots(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def snapshot_sink(spark: SparkSession, base: str) -> DataFrame:
+def snapshot_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replay rows written one folder per iteration, then read back."""
     rows = replay_assignments(spark, base)
-    out = scratch_path(spark, "snapshots")
+    out = out or scratch_path(spark, "snapshots")
     write_snapshots(rows, out)
     return read_snapshots(spark, out).select("iteration", "reading_id", "cluster", "sq_dist")
+
+
+def fit_history_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The standard fit kept as two tables partitioned by iteration, read back as one.
+
+    ``out`` gets the history of the centers and, under the last iteration, the
+    summary; a later run there replaces both.
+    """
+    out = out or scratch_path(spark, "fit-history")
+    fit = standard_run(spark, base, keep=()).fit
+    write_snapshots(fit.history_df(spark), f"{out}/history")
+    write_snapshots(fit.summary_df(spark).withColumn("iteration", F.col("n_iter")), f"{out}/summary")
+    summary = read_snapshots(spark, f"{out}/summary").select("n_iter", "final_shift", "converged").distinct()
+    history = read_snapshots(spark, f"{out}/history").select("iteration", "cluster", "center")
+    return history.join(F.broadcast(summary), F.lit(True))

@@ -1,29 +1,36 @@
-"""Per-iteration outputs: one Parquet folder per iteration, numbered from 0."""
+"""Per-iteration outputs: one folder per iteration, numbered from 0."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterframe.sources.resumable import path_exists
+
+
+def _latest_run(spark: SparkSession, path: str) -> int:
+    """Number of the last run that was started under ``path``; -1 if there is none."""
+    run = -1
+    while path_exists(spark, f"{path}/run={run + 1}"):
+        run += 1
+    return run
+
 
 def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", column: str = "iteration") -> None:
-    """Write ``df`` partitioned by ``column``, one ``<column>=<t>`` folder per iteration.
+    """Write ``df`` under ``path``, one ``<column>=<t>`` folder per iteration.
 
-    Earlier output for the iterations being written is replaced; nothing else
-    under ``path`` is touched (dynamic partition overwrite), so writing twice
-    gives the same content as writing once.  One snapshot can be read alone
-    with partition pruning.
+    Every call writes a run of its own, and readers see the last complete one
+    only: what an earlier run left is replaced as a whole, without deleting a file,
+    and readers are never shown half a result.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .format(fmt)
-        .save(path)
-    )
+    run = _latest_run(df.sparkSession, path) + 1
+    df.write.partitionBy(column).format(fmt).save(f"{path}/run={run}")
 
 
 def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet", column: str = "iteration") -> DataFrame:
-    """Read per-iteration output back, the partition column typed as int."""
-    df = spark.read.format(fmt).load(path)
+    """Read the last complete output back; a filter on ``column`` reads no other iteration's files."""
+    run = _latest_run(spark, path)
+    while run > 0 and not path_exists(spark, f"{path}/run={run}/_SUCCESS"):
+        run -= 1
+    df = spark.read.format(fmt).load(f"{path}/run={max(run, 0)}")
     return df.withColumn(column, F.col(column).cast("int"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.operators.quality import apply_label_updates, latest_updates
+from clusterframe.sources.resumable import path_exists
 
 
 class LabelTable:
@@ -29,9 +30,9 @@ class LabelTable:
 
     def table(self) -> DataFrame:
         """``key, species, last_update_id`` with every logged correction applied."""
-        try:
+        if path_exists(self.spark, f"{self.root}/log"):
             log = self.spark.read.parquet(f"{self.root}/log").drop("batch")
-        except Exception:
+        else:
             log = self.spark.createDataFrame(
                 [], f"{self.key} bigint, update_id bigint, updated_at timestamp, action string, species string"
             )

@@ -1,4 +1,4 @@
-"""Per-iteration sinks: replacement limited to the iterations written, resumable writes."""
+"""Per-iteration sinks: a later output replaces all of an earlier one, resumable writes."""
 
 import tempfile
 
@@ -24,7 +24,7 @@ def test_writing_twice_equals_writing_once(spark):
     assert back.count() == 15
     assert back.where(F.col("iteration") == 1).count() == 5
     write_snapshots(_rows(spark, [2]), path)
-    assert read_snapshots(spark, path).count() == 15
+    assert {r[0] for r in read_snapshots(spark, path).select("iteration").collect()} == {2}
 
 
 def test_write_missing_keeps_complete_outputs(spark):
