@@ -116,16 +116,41 @@ class Corpus:
 
     def __init__(self, texts: list[str | None], sizes: tuple[int, ...], buckets: int, distinct: bool = False):
         self.sizes, self.buckets = sizes, buckets
-        found = [sorted(set(words(t))) if distinct else words(t) for t in texts]
-        known = sorted(set().union(*found))
-        self.grams, self.gram_counts = ngrams(known, sizes, buckets)
+        known: dict[str, int] = {}
+        tokens = []
+        for text in texts:
+            own = dict.fromkeys(words(text)) if distinct else words(text)
+            tokens.append(np.fromiter((known.setdefault(w, len(known)) for w in own), np.int32))
+        # Some words at a time, which bounds the memory that hashing takes.
+        listed = list(known)
+        parts = [ngrams(listed[i : i + 20_000], sizes, buckets) for i in range(0, len(listed), 20_000)]
+        self.grams = np.concatenate([np.empty(0, np.int32), *(g.astype(np.int32) for g, _ in parts)])
+        self.gram_counts = np.concatenate([np.empty(0, np.int64), *(c for _, c in parts)])
         self.gram_starts = np.cumsum(self.gram_counts) - self.gram_counts
-        number = dict(zip(known, range(len(known))))
-        tokens = [np.fromiter(map(number.__getitem__, own), np.int64, len(own)) for own in found]
         tokens = [own[self.gram_counts[own] > 0] for own in tokens]
         self.counts = np.array([len(own) for own in tokens], np.int64)
         self.starts = np.cumsum(self.counts) - self.counts
-        self.tokens = np.concatenate([np.empty(0, np.int64), *tokens])
+        self.tokens = np.concatenate([np.empty(0, np.int32), *tokens])
+
+    def word_means(self, values: np.ndarray) -> np.ndarray:
+        """Mean over the n-grams of every known word of a value by bucket; 0 for words without any."""
+        means = np.zeros(len(self.gram_counts))
+        held = np.flatnonzero(self.gram_counts)
+        for some in np.array_split(held, len(held) // 50_000 + 1) if len(held) else ():
+            first = self.gram_starts[some[0]]
+            grams = self.grams[first : self.gram_starts[some[-1]] + self.gram_counts[some[-1]]]
+            means[some] = np.add.reduceat(values[grams], self.gram_starts[some] - first) / self.gram_counts[some]
+        return means
+
+    def bucket_sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum by bucket of a value of every known word whose n-grams it holds."""
+        sums = np.zeros(self.buckets)
+        for i in range(0, len(values), 50_000):
+            counts = self.gram_counts[i : i + 50_000]
+            first = self.gram_starts[i]
+            grams = self.grams[first : first + counts.sum()]
+            sums += np.bincount(grams, np.repeat(values[i : i + 50_000], counts), self.buckets)
+        return sums
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -167,8 +192,5 @@ class Trainer:
 
     def word_logits(self) -> np.ndarray:
         """Logits of every known word under the present parameters, without the bias."""
-        c, table = self.corpus, self.embeddings @ self.weights
-        held = c.gram_counts > 0
-        logits = np.zeros((len(held), len(self.classes)))
-        logits[held] = np.add.reduceat(table[c.grams], c.gram_starts[held]) / c.gram_counts[held, None]
-        return logits
+        table = self.embeddings @ self.weights
+        return np.stack([self.corpus.word_means(column) for column in table.T], 1)

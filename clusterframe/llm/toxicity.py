@@ -49,13 +49,10 @@ def train(texts: list[str | None], labels: list[int], buckets: int = 1 << 17, ro
 
 def _uneven(corpus: subwords.Corpus, labels: np.ndarray) -> np.ndarray:
     """Mean log-odds by known word of how often its n-grams occur in toxic texts; labels: of each token."""
-    grams = corpus.gram_counts[corpus.tokens]
-    ids = corpus.grams[subwords.ranges(corpus.gram_starts[corpus.tokens], grams)]
-    toxic = np.bincount(ids, np.repeat(labels, grams), corpus.buckets)
-    share = labels.mean()
-    odds = np.log((toxic + 8 * share) / (np.bincount(ids, minlength=corpus.buckets) + 8) / share)
-    sums = np.bincount(np.repeat(np.arange(len(corpus.gram_counts)), corpus.gram_counts), odds[corpus.grams])
-    return np.append(sums, np.zeros(len(corpus.gram_counts) - len(sums))) / np.maximum(1, corpus.gram_counts)
+    n_words, share = len(corpus.gram_counts), labels.mean()
+    toxic = corpus.bucket_sums(np.bincount(corpus.tokens, labels, n_words))
+    seen = corpus.bucket_sums(np.bincount(corpus.tokens, minlength=n_words))
+    return corpus.word_means(np.log((toxic + 8 * share) / (seen + 8) / share))
 
 
 def text_score(logits: np.ndarray, bias: np.ndarray) -> float:
