@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,10 +94,10 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
                     for j in np.flatnonzero(np.isin(anchor, row["anchors"])):
                         single = bool(crowded[j])
                         for start in range(starts[j], starts[j] + counts[j]) if single else (starts[j],):
-                            held = numbers[start : start + width + (0 if single else counts[j] - 1)]
-                            piece = int(windows(held, len(held)).view(np.int64)[0])
+                            held = numbers[start : start + width + (0 if single else counts[j] - 1)].tobytes()
+                            piece = xxhash.xxh3_64_intdigest(held) - 2**63
                             key = piece if single else int(anchor[j])
-                            out.append((row["doc_id"], row["text_hash"], int(start), key, piece, held.tobytes()))
+                            out.append((row["doc_id"], row["text_hash"], int(start), key, piece, held))
                 columns = zip(*out) if out else [[]] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
