@@ -4,7 +4,7 @@ Words that share beginnings share states, and so do words that share endings.
 Every edge knows how many words sort before those behind it, so the edges of a
 word add up to its place in the list of id outputs.
 
-Layout, little-endian uint32: number of edges, of states and of words; per edge
+Layout, little-endian uint32: number of edges, of states and of words, the first state; per edge
 its character, its target and the words before it; per state its first edge and
 whether a word ends there; per word where its ids start; all ids.
 """
@@ -64,7 +64,8 @@ def compile_lexicon(words: Mapping[str, list[int]]) -> bytes:
     ids = [words[w] for w in ordered]
     starts = np.cumsum([0, *map(len, ids)])
     head = [len(chars), len(edges), len(ordered), root]
-    parts = [head, chars, targets, before, [*first, len(chars)], [int(e) for e, _ in edges], starts, sum(ids, []) if len(ids) < 2 else np.concatenate(ids)]
+    outputs = [token for own in ids for token in own]
+    parts = [head, chars, targets, before, [*first, len(chars)], [int(e) for e, _ in edges], starts, outputs]
     return b"".join(np.asarray(p, "<u4").tobytes() for p in parts)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.llm.fm_index import repeated_windows
-from clusterframe.llm.word_hashes import WordHashes, mix, windows
+from clusterframe.llm.word_hashes import WordHashes, windows
 from clusterframe.session import stage
 
 #: Words of an anchor, more for windows of over 68 words: a piece has 64 windows at most.
