@@ -73,9 +73,11 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "anchors"])
 
     anchors = stage(texts.mapInArrow(anchored, "doc_id bigint, text_hash bigint, anchors array<bigint>"), "anchors")
-    anchors = anchors.select("doc_id", "text_hash", F.explode("anchors").alias("anchor"))
-    seen = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    seen = anchors.join(seen, "anchor").groupBy("doc_id", "text_hash")
+    times = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("times"))
+    # Written first: Spark splits a very common anchor in a join of two tables, not in one with an aggregate.
+    times = stage(times.where("times > 1"), "anchor-counts")
+    anchors = anchors.select("doc_id", "text_hash", F.explode(F.array_distinct("anchors")).alias("anchor"))
+    seen = anchors.join(times, "anchor").groupBy("doc_id", "text_hash")
     crowded = F.collect_set(F.when(F.col("times") > crowd, F.col("anchor"))).alias("crowded")
     seen = seen.agg(F.collect_set("anchor").alias("anchors"), crowded)
 
