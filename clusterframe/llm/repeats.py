@@ -8,13 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.llm.fm_index import repeated_windows
-from clusterframe.llm.word_hashes import WordHashes, windows
+from clusterframe.llm.word_hashes import windows, word_numbers
 from clusterframe.session import stage
 
 #: Words of an anchor, more for windows of over 68 words: a piece has 64 windows at most.
@@ -26,6 +25,18 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def lowest_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` consecutive values stands, the first of equal ones."""
+    places, seen = np.arange(len(values)), 1
+    while seen < width:
+        step = min(seen, width - seen)
+        later = values[step:] < values[:-step]
+        places = np.where(later, places[step:], places[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        seen += step
+    return places
+
+
 def pieces(numbers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut a text into pieces whose windows of ``width`` words share an anchor.
 
@@ -38,7 +49,7 @@ def pieces(numbers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.
     grams = windows(numbers, size)
     if len(numbers) < width:
         return grams[:0], np.empty(0, np.int64), np.empty(0, np.int64)
-    places = sliding_window_view(grams, width - size + 1).argmin(1) + np.arange(len(numbers) - width + 1)
+    places = lowest_places(grams, width - size + 1)
     starts = np.flatnonzero(np.diff(places, prepend=-1))
     return grams[places[starts]], starts, np.diff(np.append(starts, len(places)))
 
@@ -66,9 +77,8 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [pieces(hashes.of(words(t.as_py())), width)[0].view(np.int64) for t in batch["text"]]
+            found = [pieces(word_numbers(t.as_py()), width)[0].view(np.int64) for t in batch["text"]]
             columns = [batch["doc_id"], batch["text_hash"], pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "anchors"])
 
@@ -82,14 +92,13 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
     seen = seen.agg(F.collect_set("anchor").alias("anchors"), crowded)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         names = ["doc_id", "text_hash", "start", "anchor", "piece", "words"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             for i in range(0, len(batch), 500):
                 out: list[tuple] = []
                 for row in batch.slice(i, 500).to_pylist():
-                    numbers = hashes.of(words(row["text"]))
+                    numbers = word_numbers(row["text"])
                     anchor, starts, counts = pieces(numbers, width)
                     anchor = anchor.view(np.int64)
                     crowded = np.isin(anchor, row["crowded"])
@@ -138,10 +147,11 @@ def _without_repeats(docs: DataFrame, width: int) -> DataFrame:
             counts, removed, kept = [], [], []
             for text, passages in zip(batch["row"].field("text"), batch["passages"]):
                 own = words(text.as_py())
-                gone = covered(passages.as_py(), len(own), width)
                 counts.append(len(own))
-                removed.append(int(gone.sum()))
-                if removed[-1]:
+                removed.append(0)
+                if passages.is_valid:
+                    gone = covered(passages.as_py(), len(own), width)
+                    removed[-1] = int(gone.sum())
                     own = [w for w, g in zip(own, gone) if not g]
                 kept.append(b" ".join(own).decode())
             columns = [batch["row"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]

@@ -11,6 +11,7 @@ import pytest
 from clusterframe.llm import exact_dedup, ngram_join, repeats
 from clusterframe.llm.components import connected_components
 from clusterframe.llm.fm_index import repeated_windows
+from clusterframe.llm.word_hashes import word_numbers
 
 SCHEMA = "doc_id bigint, text string, kept string, row int"
 
@@ -127,3 +128,19 @@ def test_strip_repeats_keeps_columns(spark):
         map(str, table(spark, [(1, "x y"), (2, "x  y"), (2, "x  y"), (None, None)]).collect())
     )
     assert repeats.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_numbers_of_words_tell_words_apart_and_not_places():
+    text = " ab ba\tab\x0baab  été a b\nab " + "x" * 300_000
+    numbers = word_numbers(text).tolist()
+    found = repeats.words(text)
+    assert len(numbers) == len(found)
+    assert len(set(numbers)) == len(set(found)) == len(set(zip(numbers, found)))
+    assert not len(word_numbers(None)) and not len(word_numbers(" \n"))
+
+
+def test_lowest_places_takes_the_first_of_equal_values():
+    values = np.random.default_rng(3).integers(0, 6, 200).astype(np.uint64)
+    for width in (1, 2, 7, 28):
+        expected = [i + int(np.argmin(values[i : i + width])) for i in range(len(values) - width + 1)]
+        assert repeats.lowest_places(values, width).tolist() == expected
