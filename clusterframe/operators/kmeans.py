@@ -364,7 +364,7 @@ def _arrow_stats(points: DataFrame, specs: dict, centers: dict, features_col: st
 
     Each task assigns its rows for every model and emits only its partial sums
     (one row per model and cluster), which one small aggregate then combines.
-    Used when many models make one generated expression too large.
+    One generated expression for several models would outgrow a method's size limit.
     """
     import numpy as np
     import pandas as pd
@@ -416,27 +416,10 @@ def _arrow_stats(points: DataFrame, specs: dict, centers: dict, features_col: st
     return stats
 
 
-def _spark_stats(points: DataFrame, specs: dict, centers: dict, features_col: str) -> dict:
-    keys = list(specs)
-    rows = multi_assign(points, specs, centers, features_col)
-    width = max(len(c[0]) for c in centers.values())
-    agg = rows.groupBy("model", "cluster").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("x"), i)).alias(f"s{i}") for i in range(width)]
-    )
-    stats: dict = {k: {} for k in keys}
-    for r in agg.collect():
-        k = keys[r["model"]]
-        d = len(centers[k][0])
-        stats[k][r["cluster"]] = (r["n"], [r[f"s{i}"] for i in range(d)])
-    return stats
-
-
 def fit_many(points: DataFrame, specs: dict, features_col: str = "features") -> dict:
     """Run several independent Lloyd fits, advancing all active ones in one pass per iteration.
 
-    Small batches of models are evaluated in one generated projection; larger
-    ones by the Arrow/NumPy kernel.  Returns ``{key: KMeansFit}``; each model
-    stops by its own rule.
+    Returns ``{key: KMeansFit}``; each model stops by its own rule.
     """
     keys = list(specs)
     for key in keys:
@@ -448,8 +431,7 @@ def fit_many(points: DataFrame, specs: dict, features_col: str = "features") ->
         while active:
             sub = {key: specs[key] for key in active}
             cur = {key: history[key][-1] for key in active}
-            size = sum(len(c) * len(c[0]) for c in cur.values())
-            stats = (_spark_stats if size <= UNROLL_LIMIT else _arrow_stats)(data, sub, cur, features_col)
+            stats = _arrow_stats(data, sub, cur, features_col)
             still = []
             for key in active:
                 new, shift = step(cur[key], stats[key])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.functions.labels import clean_label
 from clusterframe.functions.numbers import is_finite, parse_decimal
-from clusterframe.operators.points import MEASUREMENTS
+from clusterframe.functions.vectors import TIE_SHARE
+from clusterframe.operators.points import MEASUREMENTS, cast_features
 
 VALID, QUARANTINED = "valid", "quarantined"
 
@@ -159,3 +162,29 @@ def apply_label_updates(labels: DataFrame, updates: DataFrame, key: str = "readi
         .otherwise(F.lit(None).cast("string"))
     )
     return merged.select(key, species.alias("species"), F.col("update_id").alias("last_update_id"))
+
+
+def fill_from_centers(readings: DataFrame, centers: Sequence[Sequence[float]], cols: Sequence[str] = MEASUREMENTS,
+                      id_col: str = "reading_id") -> DataFrame:
+    """Fill missing measurements from the center nearest by the finite ones: ``id_col, features, n_filled, cluster``.
+
+    Text that is no finite number is missing.  Readings without any finite
+    measurement are left out; ties go to the lowest cluster, as in a fit.
+    """
+    typed = cast_features(readings.select(id_col, *cols).distinct(), cols)
+    known = typed.select(id_col, *[F.when(is_finite(F.col(c)), F.col(c)).alias(f"_x{i}") for i, c in enumerate(cols)])
+    xs = [F.col(f"_x{i}") for i in range(len(cols))]
+    known = known.where(F.coalesce(*xs).isNotNull())
+
+    def total(terms: list[Column]) -> Column:
+        return reduce(add, [F.coalesce(t, F.lit(0.0)) for t in terms])
+
+    far = [total([(x - F.lit(v)) * (x - F.lit(v)) for x, v in zip(xs, c, strict=True)]) for c in centers]
+    room = [F.lit(TIE_SHARE) * total([x * x + F.lit(v * v) for x, v in zip(xs, c, strict=True)]) for c in centers]
+    least = F.array_min(F.array(*far))
+    cluster = F.coalesce(*[F.when(d - least <= r, F.lit(i)) for i, (d, r) in enumerate(zip(far, room))])
+    filled = [F.coalesce(x, F.get(F.array(*[F.lit(c[i]) for c in centers]), F.col("cluster"))) for i, x in enumerate(xs)]
+    missing = reduce(add, [x.isNull().cast("int") for x in xs])
+    return known.withColumn("cluster", cluster).select(
+        id_col, F.array(*filled).alias("features"), missing.alias("n_filled"), "cluster"
+    )

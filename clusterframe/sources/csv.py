@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clusterframe.functions.numbers import parse_decimal
 from clusterframe.operators.points import MEASUREMENTS, cast_features
 
 # Timestamps in the files: ISO 8601 with fraction and zone offset.
@@ -75,6 +76,55 @@ def read_readings_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return cast_features(df)
 
 
+def _fits(value: Column) -> dict[str, Column]:
+    """Whether a text is a value of each type, in the order in which types are tried."""
+    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
+    return {
+        "bigint": trimmed.rlike(r"^[+-]?[0-9]+$") & trimmed.try_cast("bigint").isNotNull(),
+        "double": parse_decimal(value).isNotNull(),
+        "date": value.rlike(r"^\d{4}-\d{2}-\d{2}$") & value.try_cast("date").isNotNull(),
+        "timestamp": value.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}") & value.try_cast("timestamp").isNotNull(),
+    }
+
+
+def column_types(texts: DataFrame) -> DataFrame:
+    """Type of every text column, found from all its values in one aggregation.
+
+    Returns column_name, position (from 0), data_type and n_values, the non-empty
+    fields.  The type is the first of bigint, double, date and timestamp that fits
+    every value; a column with any other value, or with none, is a string.
+    """
+    aggs, rows = [], []
+    for i, name in enumerate(texts.columns):
+        value = texts[f"`{name.replace('`', '``')}`"]
+        value = F.when(value != "", value)
+        aggs.append(F.count(value).alias(f"n{i}"))
+        kind = F.when(F.col(f"n{i}") == 0, "string")
+        for type_name, fits in _fits(value).items():
+            aggs.append(F.bool_and(F.when(value.isNotNull(), fits)).alias(f"{type_name}{i}"))
+            kind = kind.when(F.col(f"{type_name}{i}"), type_name)
+        kind = kind.otherwise("string").alias("data_type")
+        rows.append(F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("position"), kind, F.col(f"n{i}").alias("n_values")))
+    return texts.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def ingest_inferred(spark: SparkSession, csv_path: str, table_path: str, sep: str = ",") -> DataFrame:
+    """Load CSV files without a declared schema into a new Parquet table; returns its ``column_types``."""
+    texts = read_csv(spark, csv_path, sep)
+    found = column_types(texts).collect()
+    typed = []
+    for row in found:
+        name, kind = row["column_name"], row["data_type"]
+        value = texts[f"`{name.replace('`', '``')}`"]
+        if kind == "double":
+            value = parse_decimal(value)
+        elif kind != "string":
+            value = F.regexp_replace(value, r"^\s+|\s+$", "").try_cast(kind)
+        typed.append(value.alias(name))
+    texts.select(*typed).write.mode("errorifexists").parquet(table_path)
+    return spark.createDataFrame(found, "column_name string, position int, data_type string, n_values bigint")
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as survey CSV files (null and empty text both as an empty field).
 
