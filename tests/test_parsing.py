@@ -64,17 +64,14 @@ def test_parse_payload(spark):
          [5.1, 3.5, 1.4, 0.2]),
         ('{"sepal_length": 51, "sepal_width": 35, "petal_length": 14, "petal_width": 2, "unit": "mm"}',
          [5.1, 3.5, 1.4, 0.2]),
-        ('{"sepal_length": "5.1", "sepal_width": 3.5, "petal_length": 1.4, "petal_width": 0.2}', None),
-        ('{"sepal_length": 5.1, "sepal_width": 3.5, "petal_length": 1.4, "petal_width": 0.2, "unit": "in"}', None),
-        ('{"sepal_length": 5.1, "sepal_width": null, "petal_length": 1.4, "petal_width": 0.2}', None),
-        ('{"sepal_length": 5.1, "sepal_width": 3.5, "petal_length": 1.4}', None),
-        ('{"sepal_length": 5.1, "sepal_wi', None),
+        ('{"sepal_length": "5.1", "sepal_width": 3.5, "petal_length": 1.4, "petal_width": 0.2}', "not_a_number"),
+        ('{"sepal_length": 5.1, "sepal_width": 3.5, "petal_length": 1.4, "petal_width": 0.2, "unit": "in"}', "bad_unit"),
+        ('{"sepal_length": 5.1, "sepal_width": null, "petal_length": 1.4, "petal_width": 0.2}', "null_value"),
+        ('{"sepal_length": 5.1, "sepal_width": 3.5, "petal_length": 1.4}', "missing_key"),
+        ('{"sepal_length": 5.1, "sepal_wi', "invalid_json"),
     ]
     df = spark.createDataFrame([(p,) for p, _ in cases], "payload string")
     got = df.select(parse_payload(F.col("payload")).alias("p")).collect()
     for (payload, want), row in zip(cases, got):
-        if want is None:
-            assert row["p"]["valid"] is False and row["p"]["features"] is None, payload
-        else:
-            assert row["p"]["valid"] is True, payload
-            assert [round(v, 9) for v in row["p"]["features"]] == want, payload
+        expected = (None, want) if isinstance(want, str) else (want, None)
+        assert (row["p"]["features"], row["p"]["reason"]) == expected, payload
