@@ -47,6 +47,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns kept."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """``docs`` with one row of every group of equal texts, all columns kept.
+
+    The row with most characters stays, then the one with the smallest doc_id.  It
+    is carried through the grouping whole, not found again by its doc_id, which
+    may be null or repeated.  Every task first reduces its own rows to one per
+    text, so a large group is spread like the table.
+    """
+    rank = F.struct(F.char_length(F.coalesce("text", F.lit(""))), -F.col("doc_id"))
+    groups = docs.groupBy(normalised("text").alias("norm")).agg(F.max_by(F.struct("*"), rank).alias("best"))
+    return groups.select("best.*")

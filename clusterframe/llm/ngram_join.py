@@ -219,6 +219,15 @@ def similar_documents(
 
 
 def drop_similar(docs: DataFrame, **how: float) -> DataFrame:
-    """``docs`` with one document of every class of ``similar_documents``, the smallest doc_id; all columns kept."""
-    others = similar_documents(docs, **how).where("class_id != doc_id").select(F.col("doc_id").alias("_other_id"))
-    return docs.join(others, docs["doc_id"] == others["_other_id"], "left_anti")
+    """``docs`` with one document of every class of ``similar_documents``, the smallest doc_id; all columns kept.
+
+    Rows are told apart by a number of their own, since a doc_id may be null (such
+    a row stays only if its whole class has none) or repeated.
+    """
+    rows = stage(docs.withColumn("_row_id", F.monotonically_increasing_id()), "numbered-rows")
+    classes = similar_documents(rows.select(F.col("_row_id").alias("doc_id"), "text"), **how).where("n_links > 0")
+    classes = classes.select(F.col("doc_id").alias("_row_id"), "class_id")
+    linked = stage(rows.select("_row_id", "doc_id").join(classes, "_row_id"), "linked-rows")
+    first = F.min_by("_row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "_row_id")).alias("_row_id")
+    others = linked.join(linked.groupBy("class_id").agg(first), "_row_id", "left_anti").select("_row_id")
+    return rows.join(others, "_row_id", "left_anti").drop("_row_id")

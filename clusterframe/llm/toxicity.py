@@ -89,3 +89,15 @@ def score_toxicity(docs: DataFrame, model: subwords.SubwordModel) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: subwords.SubwordModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more; each row is judged by its own text."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logits = subwords.WordLogits(model)
+        for batch in batches:
+            found = logits.of(batch["text"].to_pylist(), distinct=True)
+            yield batch.filter(pa.array([text_score(x, model.bias) < threshold for x in found], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

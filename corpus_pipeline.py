@@ -17,8 +17,7 @@ from clusterframe.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones scores below 0.5."""
     model = toxicity.train_toxicity(jobs.labelled_documents(spark, sf_dir))
-    rejected = toxicity.score_toxicity(docs, model).where("score >= 0.5").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

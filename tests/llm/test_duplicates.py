@@ -37,6 +37,13 @@ def test_exact_copies(spark):
     assert exact_dedup.find_copies(docs.where("false")).count() == 0
 
 
+def test_dropping_copies_needs_no_unique_ids(spark):
+    rows = [(None, "alone"), (None, "a  b"), (1, "ab"), (2, "c"), (2, "c"), (2, "d"), (None, "e"), (None, "e"), (3, "f"), (None, "f")]
+    kept = exact_dedup.drop_copies(table(spark, rows)).collect()
+    expected = [(None, "alone"), (None, "a  b"), (2, "c"), (2, "d"), (None, "e"), (3, "f")]
+    assert sorted(map(str, kept)) == sorted(map(str, table(spark, expected).collect()))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7), (200, 200)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
@@ -83,6 +90,12 @@ def test_drop_similar_keeps_columns(spark):
     assert ngram_join.similar_documents(docs.where("false")).count() == 0
 
 
+def test_dropping_similar_needs_no_unique_ids(spark):
+    rows = [(None, "a b c d e f"), (4, "A b c d e f"), (4, "other words stay here"), (None, "x y"), (None, "X y"), (None, "z")]
+    kept = [(r["doc_id"], r["text"].lower()) for r in ngram_join.drop_similar(table(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(4, "a b c d e f"), (4, "other words stay here"), (None, "x y"), (None, "z")], key=str)
+
+
 def test_repeated_windows():
     r = np.random.default_rng(0)
     for width in (2, 3, 5, 8):

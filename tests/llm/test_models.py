@@ -75,6 +75,14 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert toxicity.score_toxicity(docs.where("false"), model).count() == 0
 
 
+def test_dropping_toxic_rows_needs_no_unique_ids(spark):
+    """The insult and all texts are made up for the test."""
+    model = toxicity.train(["mild words here", "grumpf grumpfy grumpfer"] * 40, [0, 1] * 40)
+    rows = [(None, "mild words"), (None, "grumpf grumpfy"), (1, "words here"), (1, "grumpfer grumpf")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [tuple(r) for r in toxicity.drop_toxic(docs, model).collect()] == [rows[0], rows[2]]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", None), (2, "c", 0)], "doc_id bigint, text string, toxic int")
     model = toxicity.train_toxicity(docs)
