@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clusterframe.llm.encoding import encoder
 
@@ -66,7 +67,12 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, batch_tokens: int = 12_000_000
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = 2048,
+    batch_tokens: int = 12_000_000,
+    part_bytes: int = 16_000_000,
 ) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text), close each with ``end_id`` and pack them.
 
@@ -74,10 +80,13 @@ def pack_documents(
     before it), length, ids (little-endian uint32), sequence_id and offset.  Only
     documents longer than ``capacity`` are cut, into full pieces and a rest.  A
     null text is an empty one and gives its end id alone; an empty table gives no
-    row.  Every input partition packs its own documents, about ``batch_tokens``
-    ids at a time, so nothing is shuffled; that leaves at most a few unfilled
-    sequences per several thousand.  Equal input splits give equal sequences, so
-    a partition that is computed again keeps its numbers.
+    row.
+
+    Documents are first dealt evenly over parts of about ``part_bytes`` of text, so
+    that every part has the whole table's mix of lengths however it is stored.
+    Each part packs its own, about ``batch_tokens`` ids at a time; that leaves at
+    most a few unfilled sequences per part.  Parts are sorted by a hash of their
+    rows, so one that is computed again gives the same sequences.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,4 +120,7 @@ def pack_documents(
             yield from sequences()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
-    return docs.select("doc_id", "text").mapInArrow(packed, schema)
+    docs = docs.select("doc_id", "text")
+    total = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    dealt = docs.repartition(total // part_bytes + 1).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    return dealt.mapInArrow(packed, schema)
