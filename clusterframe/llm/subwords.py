@@ -7,6 +7,7 @@ have learned.  A span of words is the mean of its words.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,20 +20,41 @@ _EDGES = ".,;:!?\"'()[]{}<>|*#&%$-_/\\=+~`"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Longer runs without white space are divided: at punctuation, then into overlapping parts of ``PART`` characters.
+LONGEST, PART = 40, 12
+_BREAKS = re.compile(f"[{re.escape(_EDGES)}。、，．！？；：・「」『』（）《》…]+")
+
+
 def words(text: str | None) -> list[str]:
-    return text.split() if text else []
+    """Words between white space; a run longer than ``LONGEST`` gives several.
+
+    So text without spaces counts in full, and a telling passage is not averaged
+    away in a long run.  A part has a space where its run goes on.
+    """
+    found = text.split() if text else []
+    if max(map(len, found), default=0) <= LONGEST:
+        return found
+    return [part for word in found for part in (_divided(word) if len(word) > LONGEST else (word,))]
+
+
+def _divided(run: str) -> Iterator[str]:
+    for piece in _BREAKS.split(run):
+        if len(piece) <= LONGEST:
+            yield from [piece] if piece else []
+            continue
+        for i in range(0, len(piece) - PART // 2, PART // 2):
+            yield " " * (i > 0) + piece[i : i + PART] + " " * (i + PART < len(piece))
 
 
 def ngrams(found: list[str], sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of every word in lower case, and of the word, one word after another.
 
     Returns the buckets and how many each word has: none if it has no letter.
-    Only the first 40 characters of a word have n-grams; all count in its own bucket.
     """
     plain = [w.strip(_EDGES).lower() for w in found]
     plain = [w if w.isalpha() or any(map(str.isalpha, w)) else "" for w in plain]
-    lengths = np.array([min(len(w), 40) + 2 if w else 0 for w in plain], np.int64)
-    codes = "".join([f"<{w[:40]}>" for w in plain if w]).encode("utf-32-le", "surrogatepass")
+    lengths = np.array([len(w) + 2 if w else 0 for w in plain], np.int64)
+    codes = "".join([f"<{w}>" for w in plain if w]).encode("utf-32-le", "surrogatepass")
     codes = np.frombuffer(codes, "<u4").astype(np.uint64)
     ends = np.repeat(np.cumsum(lengths), lengths)
     places = np.arange(len(codes))
@@ -75,6 +97,15 @@ class WordLogits:
         self._rows: dict[str, int] = {}
         self._logits = np.empty((self._keep, len(self.model.classes)))
 
+    def _looked_up(self, new: list[str]) -> np.ndarray:
+        grams, counts = ngrams(new, self.model.sizes, len(self.model.table))
+        held = counts > 0
+        logits = np.full((len(new), len(self.model.classes)), np.nan)
+        if held.any():
+            starts = (np.cumsum(counts) - counts)[held]
+            logits[held] = np.add.reduceat(self.model.table[grams], starts) / counts[held, None]
+        return logits
+
     def of(self, texts: list[str | None], distinct: bool = False) -> Iterator[np.ndarray]:
         """For each text a row of logits for each of its (distinct) words that has a letter."""
         for i in range(0, len(texts), 200):
@@ -84,12 +115,8 @@ class WordLogits:
                 self._forget()
                 new = list(set().union(*found))
             if new:
-                grams, counts = ngrams(new, self.model.sizes, len(self.model.table))
-                held = counts > 0
-                logits = np.full((len(new), len(self.model.classes)), np.nan)
-                if held.any():
-                    starts = (np.cumsum(counts) - counts)[held]
-                    logits[held] = np.add.reduceat(self.model.table[grams], starts) / counts[held, None]
+                # Some words at a time, which bounds the memory that hashing takes.
+                logits = np.concatenate([self._looked_up(new[j : j + 20_000]) for j in range(0, len(new), 20_000)])
                 first = len(self._rows)
                 if first + len(new) > len(self._logits):
                     self._logits = np.empty((len(new), len(self.model.classes)))

@@ -55,6 +55,25 @@ def test_language_odd_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, untaught).collect()} == {"und"}
 
 
+def test_language_of_text_without_spaces():
+    """Both languages are made up for the test; they differ after a long common beginning only."""
+    r = random.Random(6)
+    write = lambda letters: "一" * 60 + "".join(r.choices(letters, k=300))
+    known = ["one", "two"] * 60
+    letters = {"one": "天地人山川", "two": "かきくけこ"}
+    model = language_id.train([write(letters[x]) for x in known], known, steps=100)
+    found = language_id.subwords.WordLogits(model.subwords).of([write(letters[x]) for x in known])
+    assert [model.predict(x)[0] for x in found] == known
+
+
+def test_long_runs_count_in_full():
+    run = "".join(chr(0x4E00 + i) for i in range(1001))
+    for size in (40, 41, 48, 49, 1001):
+        parts = [p.strip() for p in language_id.subwords.words(run[:size])]
+        assert {p[i : i + 6] for p in parts for i in range(len(p) - 5)} == {run[i : i + 6] for i in range(size - 5)}
+    assert language_id.subwords.words("one.two_" * 10 + " x.y") == ["one", "two"] * 10 + ["x.y"]
+
+
 def made_up(r, toxic):
     words = ["".join(r.choices("aeiou", k=2) + r.choices("lmnrst", k=3)) for _ in range(r.randrange(20, 200))]
     if toxic:
@@ -75,6 +94,18 @@ def test_toxicity_finds_unseen_spellings(spark):
     assert toxicity.score_toxicity(docs.where("false"), model).count() == 0
 
 
+def test_toxicity_late_in_a_long_run():
+    """The insult and all texts are made up for the test."""
+    r = random.Random(3)
+    labels = [int(r.random() < 0.2) for _ in range(900)]
+    model = toxicity.train([made_up(r, y) for y in labels], labels)
+    clean = [joint.join(made_up(r, 0).split()[:20]) for joint in ("", ".") for _ in range(20)]
+    insulting = [text + "grumpfy.grumpfer_grumpfishgrumpfling" + text for text in clean]
+    logits = toxicity.subwords.WordLogits(model)
+    scores = [toxicity.text_score(x, model.bias) for x in logits.of(clean + insulting, distinct=True)]
+    assert sum(s < 0.5 for s in scores[:40]) >= 38 and sum(s >= 0.5 for s in scores[40:]) >= 38
+
+
 def test_dropping_toxic_rows_needs_no_unique_ids(spark):
     """The insult and all texts are made up for the test."""
     model = toxicity.train(["mild words here", "grumpf grumpfy grumpfer"] * 40, [0, 1] * 40)
