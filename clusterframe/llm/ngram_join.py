@@ -27,8 +27,11 @@ BRANCHES, DEPTH = 2.0, 3
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs after which a pair of that similarity has met on a full path with probability ``recall``."""
-    shared, apart = BRANCHES * 2 * similarity / (1 + similarity), 0.0
+    """Runs after which a pair of that similarity has met on a full path with probability ``recall``.
+
+    Sets share the fewest draws if one contains the other, which is assumed here.
+    """
+    shared, apart = BRANCHES * similarity, 0.0
     for _ in range(DEPTH):
         apart = math.exp(shared * (apart - 1))
     return math.ceil(math.log(1 - recall) / math.log(apart))

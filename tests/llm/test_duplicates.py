@@ -83,6 +83,14 @@ def test_similar_documents(spark, limits):
     assert found == {i: (classes[i], len(links[i])) for i in range(len(rows))}
 
 
+def test_runs_suffice_where_one_text_contains_the_other():
+    """A contained set of similarity 0.8 shares 1.6 of 2 draws; 4 runs would miss 1% of such pairs."""
+    apart = 0.0
+    for _ in range(3):
+        apart = np.exp(1.6 * (apart - 1))
+    assert apart ** ngram_join.runs_for(0.995, 0.8) <= 0.005
+
+
 def test_drop_similar_keeps_columns(spark):
     docs = table(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (3, None)])
     kept = ngram_join.drop_similar(docs)
