@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -23,9 +25,11 @@ class PieceEncoder:
 
     No token of a byte-level or word-level BPE vocabulary reaches from a word
     into the lone space behind it, or from letters into punctuation, so a text
-    may be cut there and its pieces encoded alone.  Pieces repeat, so their ids
-    are kept; ``keep`` bounds how many.  A vocabulary with an added token that
-    such a cut could split has its texts encoded whole.
+    may be cut there and its pieces encoded alone.  Some letters are normalised to
+    a letter and a mark, which joins the punctuation behind it; pieces with one of
+    these are not cut further.  Pieces repeat, so their ids are kept; ``keep``
+    bounds how many.  A vocabulary with an added token that such a cut could split
+    has its texts encoded whole.
     """
 
     def __init__(self, vocabulary: str, keep: int = 350_000):
@@ -40,6 +44,8 @@ class PieceEncoder:
         )
         self._first = _Pieces(tokenizer, "", keep, None)
         self._later = _Pieces(tokenizer, " ", keep, self._first)
+        if self._later.mark is not None and self._later.mark == self._first.mark:
+            self._later = self._first  # a space in front of a word changes nothing
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
@@ -66,7 +72,14 @@ def _parts(piece: str) -> list[str]:
 
 
 def _printable(word: str) -> str:
-    return word.encode().decode("latin-1").translate(PRINTABLE_BYTES)
+    return word if word.isascii() else word.encode().decode("latin-1").translate(PRINTABLE_BYTES)
+
+
+def letters_with_marks(normalise: Callable[[str], str]) -> re.Pattern:
+    """Matches the letters that ``normalise`` doesn't turn into letters alone."""
+    letters = [c for c in map(chr, range(128, 0x110000)) if c.isalpha()]
+    found = [c for c, plain in zip(letters, normalise(" ".join(letters)).split(" "), strict=True) if not plain.isalpha()]
+    return re.compile(f"[{''.join(found)}]" if found else r"(?!)")
 
 
 class _Pieces(dict):
@@ -80,17 +93,21 @@ class _Pieces(dict):
 
         normalizer, cut = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._normalise = normalizer.normalize_str if normalizer else str
-        self._model = tokenizer.model
+        self._marked = inner._marked if inner else letters_with_marks(self._normalise)
+        letters = string.ascii_letters
+        # How letters of ASCII are normalised, where it is something that text can do itself.
+        self._plain = {letters: str, letters.lower(): str.lower}.get(self._normalise(letters), self._normalise)
+        self._tokenize = tokenizer.model.tokenize
         # What stands for the space in front of a word, if the model takes bytes as printable characters.
         word = cut.pre_tokenize_str(self._normalise(f"{before}\u00e9a"))[-1][0]
-        self._mark = word.removesuffix(_printable("\u00e9a")) if word.endswith(_printable("\u00e9a")) else None
+        self.mark = word.removesuffix(_printable("\u00e9a")) if word.endswith(_printable("\u00e9a")) else None
 
     def ids(self, piece: str) -> bytes:
-        if self._mark is not None and piece.isalpha():
-            word = self._normalise(piece)
+        if self.mark is not None and piece.isalpha():
+            word = self._plain(piece) if piece.isascii() else self._normalise(piece)
             if word.isalpha():
                 # Letters are one word: the model alone gives their ids, without the steps around it.
-                return array("I", [t.id for t in self._model.tokenize(self._mark + _printable(word))]).tobytes()
+                return array("I", [t.id for t in self._tokenize(self.mark + _printable(word))]).tobytes()
         ids = self._tokenizer.encode(self._before + piece, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
@@ -100,10 +117,12 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece)
         if ids is None:
-            if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-                ids = self[piece[:-1]] + self._inner[piece[-1]]
-            elif not piece or piece != piece.strip() and piece != "\n":
+            if not piece or piece != piece.strip() and piece != "\n":
                 raise _OddSpace
+            if not piece.isascii() and self._marked.search(piece):
+                ids = self.ids(piece)
+            elif piece[-1] in ",." and piece[:-1].isalpha():
+                ids = self[piece[:-1]] + self._inner[piece[-1]]
             else:
                 first, *rest = [piece] if piece.isalpha() else _parts(piece)
                 ids = self[first] + b"".join([self._inner[x] for x in rest]) if rest else self.ids(piece)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clusterframe.llm import subwords
+from clusterframe.llm.sampling import sampled
 
 UNKNOWN = "und"
 #: Words of a training example, taken from anywhere in a text.
@@ -86,7 +87,7 @@ def train_language_id(labelled: DataFrame, sample_rows: int = 4000) -> LanguageM
     rows, whole texts, which bounds what the Spark driver holds.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    rows = subwords.sample_rows(known, "doc_id", sample_rows).select("text", "lang").toArrow()
+    rows = sampled(known, "doc_id", sample_rows).select("text", "lang").toArrow()
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterframe.llm.sampling import sampled
+
 
 def _centroids(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Lloyd's k-means from a fixed pseudo-random start; empty clusters keep their place."""
@@ -95,8 +97,7 @@ def nearest(
     rows = usable(vectors, size).select("vec_id", "embedding")
     queries = usable(queries, size).select("vec_id", "embedding")
     total = rows.count()
-    part = min(1.0, sample_rows / max(1, total))
-    fitted = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(10**6)) < int(part * 10**6)).select("embedding").toArrow()
+    fitted = sampled(rows, "vec_id", sample_rows).select("embedding").toArrow()
     if not fitted.num_rows:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     # Large inner product means small distance once vectors have equal length.

@@ -13,13 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%$-_/\\=+~`"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-
 #: Longer runs without white space are divided: at punctuation, then into overlapping parts of ``PART`` characters.
 LONGEST, PART = 40, 12
 _BREAKS = re.compile(f"[{re.escape(_EDGES)}。、，．！？；：・「」『』（）《》…]+")
@@ -127,12 +124,6 @@ class WordLogits:
                 yield rows[~np.isnan(rows).any(1)]
 
 
-def sample_rows(labelled: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``labelled``, always the same for the same keys; all if there are fewer."""
-    share = min(1.0, rows / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def softmax(logits: np.ndarray) -> np.ndarray:
     shifted = np.exp(logits - logits.max(-1, keepdims=True))
     return shifted / shifted.sum(-1, keepdims=True)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clusterframe.llm import subwords
+from clusterframe.llm.sampling import sampled
 
 #: A text is judged by this many of its distinct words, those that look most toxic.
 TELLING = 4
@@ -71,7 +72,7 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = 8000) -> subwords.Sub
     labelled rows, whole texts, which bounds what the Spark driver holds.
     """
     known = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
-    rows = subwords.sample_rows(known, "doc_id", sample_rows).select("text", "toxic").toArrow()
+    rows = sampled(known, "doc_id", sample_rows).select("text", "toxic").toArrow()
     return train(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 
 
