@@ -29,20 +29,23 @@ class PieceEncoder:
     a letter and a mark, which joins the punctuation behind it; pieces with one of
     these are not cut further.  Pieces repeat, so their ids are kept; ``keep``
     bounds how many.  A vocabulary with an added token that such a cut could split
-    has its texts encoded whole.
+    has its texts encoded whole.  With ``plain``, added tokens inside texts are
+    ordinary text.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 350_000):
+    def __init__(self, vocabulary: str, keep: int = 350_000, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = tokenizer.get_added_tokens_decoder().values()
+        tokenizer.encode_special_tokens = plain
+        added = [] if plain else tokenizer.get_added_tokens_decoder().values()
         self._cut = not any(
             t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) or len(_parts(t.content)) > 1
             for t in added
         )
         self._first = _Pieces(tokenizer, "", keep, None)
+        self._first[""] = b""  # in front of a text's first space
         self._later = _Pieces(tokenizer, " ", keep, self._first)
         if self._later.mark is not None and self._later.mark == self._first.mark:
             self._later = self._first  # a space in front of a word changes nothing
