@@ -17,7 +17,10 @@ from clusterframe.llm import (
     multi_index,
     ngram_join,
     packing,
+    phrases,
     repeats,
+    text_scores,
+    token_alignment,
     token_files,
     toxicity,
     word_bpe,
@@ -126,6 +129,26 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted)
 
 
+def text_scores_by_fold(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents by a language model that has not seen a seventh of them, the held-out ones."""
+    docs = read_table(spark, base, "documents").withColumn("learn", fold(7) != 2)
+    scored = text_scores.score_texts(docs, vocabulary("piece_bpe_32k.model"))
+    counts = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), *counts)
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents: groups, links and how common the linked ids are."""
+    docs = read_table(spark, base, "documents")
+    aligned = token_alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
 def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents with their toxicity label: doc_id, text and toxic."""
     labels = read_table(spark, base, "labels").where("toxic is not null").select("doc_id", "toxic")
