@@ -63,6 +63,13 @@ class PieceEncoder:
             first, *later = _LONE_SPACE.split(text)
             return self._first.spaced(first) + b"".join(map(self._later.spaced, later))
 
+    def encode_words(self, pieces: list[str]) -> bytes:
+        """Ids of a text that has one space in front of every piece and no other."""
+        try:
+            return b"".join(map(self._later.__getitem__, pieces))
+        except _OddSpace:
+            return b"".join(map(self._later.spaced, pieces))
+
 
 class _OddSpace(Exception):
     """A piece is empty or has white space at an end, so its text had other than lone spaces."""

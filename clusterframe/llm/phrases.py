@@ -98,11 +98,13 @@ class _Frequent(dict):
         return found
 
 
-def _longer(dictionary: DataFrame, sizes: range, part: int, passes: Callable[[bytes], int]) -> DataFrame:
-    """Count phrases of ``sizes`` words all of whose parts of ``part`` words pass."""
+def _longer(dictionary: DataFrame, words_pass: Callable, pairs_pass: Callable | None = None) -> DataFrame:
+    """Count pairs of words that both pass; with ``pairs_pass``, longer phrases whose pairs do too."""
+    sizes = range(3, LONGEST + 1) if pairs_pass else (2,)
+    least = b"\1" * sizes[0]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, _Frequent] = {}
+        known: dict[str, tuple[_Frequent, _Frequent]] = {}
         counts = defaultdict(Counter)
         for batch in batches:
             for i in range(0, len(batch), 2000):
@@ -110,17 +112,22 @@ def _longer(dictionary: DataFrame, sizes: range, part: int, passes: Callable[[by
                 chunk = rows["phrase"].cast(pa.binary()).to_pylist()
                 for lang, phrase, times in zip(rows["lang"].to_pylist(), chunk, rows["times"].to_pylist()):
                     if lang not in known:
-                        known[lang] = _Frequent(lang, passes)
-                    frequent, own = known[lang], counts[lang]
+                        known[lang] = _Frequent(lang, words_pass), _Frequent(lang, pairs_pass or words_pass)
                     words = phrase.split()
-                    starts = phrase.count(b" ", 0, phrase.index(b"\t")) + 1
-                    parts = words if part == 1 else [a + b" " + b for a, b in zip(words, words[1:])]
-                    run = 0  # parts that pass, up to here
-                    for stop, passed in enumerate(map(frequent.__getitem__, parts), part):
-                        run = run + 1 if passed else 0
-                        for size in sizes:
-                            if run > size - part and stop - size < starts:
-                                own[b" ".join(words[stop - size : stop])] += times
+                    passed = bytes(map(known[lang][0].__getitem__, words))
+                    if least not in passed:
+                        continue
+                    if pairs_pass:
+                        pairs = known[lang][1]
+                        both = [x and y and pairs[a + b" " + b] for x, y, a, b in zip(passed, passed[1:], words, words[1:])]
+                        passed = bytes(both)
+                    own, starts = counts[lang], phrase.count(b" ", 0, phrase.index(b"\t")) + 1
+                    for size in sizes:
+                        run = b"\1" * (size - 1 if pairs_pass else size)
+                        at = passed.find(run, 0, starts + len(run) - 1)
+                        while at >= 0:
+                            own[b" ".join(words[at : at + size])] += times
+                            at = passed.find(run, at + 1, starts + len(run) - 1)
                 if sum(map(len, counts.values())) > 200_000:
                     yield from _batches(counts)
         yield from _batches(counts)
@@ -142,8 +149,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
     words = stage(words, "words")
     sizes = words.groupBy("lang").agg(F.sum("times").alias("n"))
     words = words.where(F.col("times") >= least)
-    pairs = stage(_longer(dictionary, range(2, 3), 1, _filter(words)).where(F.col("times") >= least), "word-pairs")
-    longer = _longer(dictionary, range(3, LONGEST + 1), 2, _filter(pairs)).where(F.col("times") >= least)
+    words_pass = _filter(words)
+    pairs = stage(_longer(dictionary, words_pass).where(F.col("times") >= least), "word-pairs")
+    longer = _longer(dictionary, words_pass, _filter(pairs)).where(F.col("times") >= least)
     return stage(words.union(pairs).union(longer), "phrases"), sizes
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +36,20 @@ def aligned_runs(a: np.ndarray, b: np.ndarray) -> Iterator[Run]:
     then searched token by token, which sets the shift anew.
     """
     first, second = a.astype("<u8").tobytes(), b.astype("<u8").tobytes()
-    a, b = memoryview(first).cast("Q"), memoryview(second).cast("Q")
-    i = j = 0
-    while i < len(a):
-        start, size = i, 1
-        while first[8 * i : 8 * (i + size)] == second[8 * j : 8 * (j + size)] and i < len(a):
-            i, j, size = i + size, j + size, 2 * size
-        i, j = min(i, len(a)), min(j, len(b))
-        while size > 1:
-            size //= 2
-            if i + size <= len(a) and first[8 * i : 8 * (i + size)] == second[8 * j : 8 * (j + size)]:
-                i, j = i + size, j + size
-        if i > start:
+    a, b = a.tolist(), b.tolist()
+    i, j, n = 0, 0, len(a)
+    while i < n:
+        start, size = i, 2
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            while i + size <= n and first[8 * i : 8 * (i + size)] == second[8 * j : 8 * (j + size)]:
+                i, j, size = i + size, j + size, 2 * size
+            while size > 1:
+                size //= 2
+                if i + size <= n and first[8 * i : 8 * (i + size)] == second[8 * j : 8 * (j + size)]:
+                    i, j = i + size, j + size
             yield True, start, j - i + start, i, j
-        if i < len(a):
+        if i < n:
             from_i, from_j = i, j
             x, y = a[i], b[j]
             while x != y:
@@ -80,7 +79,7 @@ class TokenPairs:
     The second one puts a space in front of a text, so the first gets it with one.
     """
 
-    def __init__(self, byte_vocabulary: str, piece_model: str, keep: int = 300_000):
+    def __init__(self, byte_vocabulary: str, piece_model: str, keep: int = 600_000):
         self._first = PieceEncoder(byte_vocabulary, keep, plain=True)
         byte_of = {c: b for b, c in PRINTABLE_BYTES.items()}
         tokens = Tokenizer.from_file(byte_vocabulary).get_vocab(with_added_tokens=False)
@@ -117,7 +116,8 @@ class TokenPairs:
             second = list(map(self._known.__getitem__, pieces))
             out.append(None)
             if text and None not in second:
-                pair = np.frombuffer(self._first.encode(" " + text), "<u4"), np.frombuffer(b"".join(second), "<u4")
+                first = self._first.encode_words(pieces) if len(pieces) > 1 else self._first.encode(" " + text)
+                pair = np.frombuffer(first, "<u4"), np.frombuffer(b"".join(second), "<u4")
                 if self.first_sizes[pair[0]].sum() == self.second_sizes[pair[1]].sum():
                     out[-1] = pair
         return out
@@ -138,18 +138,25 @@ def _tokenizers(byte_vocabulary: str, piece_model: str) -> TokenPairs:
     return _pairs[key]
 
 
-def groups_text(first: np.ndarray, second: np.ndarray, runs: Iterator[Run]) -> tuple[int, str]:
+class _Texts(dict):
+    """Text of a group by its two ids.  Few pairs make up most groups, so the rest is forgotten now and then."""
+
+    def __missing__(self, pair: tuple[int, int]) -> str:
+        if len(self) > 300_000:
+            self.clear()
+        self[pair] = text = f"{pair[0]}|{pair[1]}"
+        return text
+
+
+def groups_text(first: np.ndarray, second: np.ndarray, runs: Iterable[Run], texts: dict) -> tuple[int, str]:
     """Number of groups, and ids by group: ``a1,a2|b1;a3|b2,b3``."""
-    a, b = list(map(str, first.tolist())), list(map(str, second.tolist()))
-    count, out = 0, []
+    a, b, out = first.tolist(), second.tolist(), []
     for single, i, j, i_stop, j_stop in runs:
         if single:
-            out += map("|".join, zip(a[i:i_stop], b[j:j_stop]))
-            count += i_stop - i
+            out += map(texts.__getitem__, zip(a[i:i_stop], b[j:j_stop]))
         else:
-            out.append(f"{','.join(a[i:i_stop])}|{','.join(b[j:j_stop])}")
-            count += 1
-    return count, ";".join(out)
+            out.append(f"{','.join(map(str, a[i:i_stop]))}|{','.join(map(str, b[j:j_stop]))}")
+    return len(out), ";".join(out)
 
 
 def _pair_numbers(tokens: TokenPairs, first: bytes, second: bytes) -> np.ndarray:
@@ -163,14 +170,14 @@ def _encoded(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     """Each row's ids by both tokenizers, and its groups."""
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, none = _tokenizers(*files), np.empty(0, "<u4")
+        tokens, none, texts = _tokenizers(*files), np.empty(0, "<u4"), _Texts()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 rows = []
                 for pair in tokens.encode(part["text"].to_pylist()):
                     first, second = pair or (none, none)
-                    count, text = groups_text(first, second, aligned_runs(*tokens.ends(first, second)))
+                    count, text = groups_text(first, second, aligned_runs(*tokens.ends(first, second)), texts)
                     digest = hashlib.sha256(text.encode()).hexdigest() if count else ""
                     rows.append((len(first), len(second), count, digest, first.tobytes(), second.tobytes()))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary())
