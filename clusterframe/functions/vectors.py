@@ -7,17 +7,19 @@ and computed by subtracting before squaring, so that exact ties stay exact.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Distances count as ties (then the lowest cluster wins) when they differ by less
-# than this share of |point|^2 + |center|^2, some tens of rounding units: a point
-# halfway between two means stays a tie whatever order the sums were taken in,
-# and no real difference is lost, however large or small the values are.
-TIE_SHARE = 1e-14
+# Squared distances count as ties (then the lowest cluster wins) when they differ by
+# less than this share of (|point| + |center|) * distance.  Rounding errs by some
+# tens of units of that product at most, so a point halfway between two means stays a
+# tie whatever order the sums were taken in, and a real difference is kept even where
+# values are large compared with the distances between them.
+TIE_SHARE = 1e-13
 
 # Above this many center values the nearest-center search folds over one array
 # literal with higher-order functions instead of unrolling into one expression.
@@ -89,9 +91,9 @@ def nearest_center(features: str, centers: Sequence[Sequence[float]], unroll: bo
         xs = [f"{_quote(features)}[{i}]" for i in range(d)]
         distances = [f"({_distance_sql(xs, c)})" for c in centers]
         least = distances[0] if k == 1 else f"least({', '.join(distances)})"
-        size = " + ".join(f"{x} * {x}" for x in xs)
+        size = "sqrt(" + " + ".join(f"{x} * {x}" for x in xs) + ")"
         tests = [
-            f"when {dist} - {least} <= {TIE_SHARE!r}D * ({size} + {_double(sum(v * v for v in c))}) then {i}"
+            f"when {dist} - {least} <= {TIE_SHARE!r}D * ({size} + {_double(math.hypot(*c))}) * sqrt({dist}) then {i}"
             for i, (dist, c) in enumerate(zip(distances, centers, strict=True))
         ]
         cluster = f"case {' '.join(tests)} end" if k > 1 else "0"
@@ -103,12 +105,12 @@ def nearest_in(features: Column, centers: Column) -> Column:
     """Nearest of an ``array<array<double>>`` column of centers: ``struct<cluster, sq_dist>``."""
 
     def size(v: Column) -> Column:
-        return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
+        return F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
 
     def pick(distances: Column) -> Column:
         least = F.array_min(distances)
         room = F.transform(centers, lambda c: F.lit(TIE_SHARE) * (size(features) + size(c)))
-        tied = F.zip_with(distances, room, lambda d, r: d - least <= r)
+        tied = F.zip_with(distances, room, lambda d, r: d - least <= r * F.sqrt(d))
         return F.struct((F.array_position(tied, True) - 1).cast("int").alias("cluster"), least.alias("sq_dist"))
 
     # The distances are computed once, as the only element that is transformed.
@@ -120,7 +122,7 @@ def nearest_rows(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
     distances = np.zeros((len(rows), len(centers)))
     for x, c in zip(rows.T, centers.T, strict=True):
         distances += (x[:, None] - c[None, :]) ** 2
-    room = TIE_SHARE * ((rows**2).sum(1)[:, None] + (centers**2).sum(1)[None, :])
+    room = TIE_SHARE * (np.linalg.norm(rows, axis=1)[:, None] + np.linalg.norm(centers, axis=1)) * np.sqrt(distances)
     return (distances - distances.min(1, keepdims=True) <= room).argmax(1)
 
 

@@ -79,7 +79,7 @@ class TokenPairs:
     The second one puts a space in front of a text, so the first gets it with one.
     """
 
-    def __init__(self, byte_vocabulary: str, piece_model: str, keep: int = 600_000):
+    def __init__(self, byte_vocabulary: str, piece_model: str, keep: int = 400_000):
         self._first = PieceEncoder(byte_vocabulary, keep, plain=True)
         byte_of = {c: b for b, c in PRINTABLE_BYTES.items()}
         tokens = Tokenizer.from_file(byte_vocabulary).get_vocab(with_added_tokens=False)

@@ -180,7 +180,11 @@ def fill_from_centers(readings: DataFrame, centers: Sequence[Sequence[float]], c
         return reduce(add, [F.coalesce(t, F.lit(0.0)) for t in terms])
 
     far = [total([(x - F.lit(v)) * (x - F.lit(v)) for x, v in zip(xs, c, strict=True)]) for c in centers]
-    room = [F.lit(TIE_SHARE) * total([x * x + F.lit(v * v) for x, v in zip(xs, c, strict=True)]) for c in centers]
+    size = F.sqrt(total([x * x for x in xs]))
+    room = [
+        F.lit(TIE_SHARE) * F.sqrt(d) * (size + F.sqrt(total([F.when(x.isNotNull(), v * v) for x, v in zip(xs, c, strict=True)])))
+        for d, c in zip(far, centers)
+    ]
     least = F.array_min(F.array(*far))
     cluster = F.coalesce(*[F.when(d - least <= r, F.lit(i)) for i, (d, r) in enumerate(zip(far, room))])
     filled = [F.coalesce(x, F.get(F.array(*[F.lit(c[i]) for c in centers]), F.col("cluster"))) for i, x in enumerate(xs)]

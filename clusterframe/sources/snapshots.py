@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.sources.resumable import path_exists
-
-
-def _latest_run(spark: SparkSession, path: str) -> int:
-    """Number of the last run that was started under ``path``; -1 if there is none."""
-    run = -1
-    while path_exists(spark, f"{path}/run={run + 1}"):
-        run += 1
-    return run
+from clusterframe.sources.resumable import _fs
 
 
 def write_snapshots(df: DataFrame, path: str, fmt: str = "parquet", column: str = "iteration") -> None:
-    """Write ``df`` under ``path``, one ``<column>=<t>`` folder per iteration.
+    """Write ``df`` under ``path``, one ``<column>=<t>`` folder per iteration, in place of an earlier output.
 
-    Every call writes a run of its own, and readers see the last complete one
-    only: what an earlier run left is replaced as a whole, without deleting a file,
-    and readers are never shown half a result.
+    The new output is first written in full where readers don't look; then the
+    earlier folders are set aside under ``_replaced`` and the new ones take their
+    place.  So any reader of ``path`` sees one whole output, and nothing is deleted.
+    A folder that holds anything else is refused.
     """
-    run = _latest_run(df.sparkSession, path) + 1
-    df.write.partitionBy(column).format(fmt).save(f"{path}/run={run}")
+    spark = df.sparkSession
+    fs, target = _fs(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    seen = [s.getPath() for s in fs.listStatus(target)] if fs.exists(target) else []
+    shown = [p for p in seen if not p.getName().startswith(("_", "."))]
+    if any(not p.getName().startswith(f"{column}=") for p in shown):
+        raise ValueError(f"{path} holds more than {column}= folders")
+    name = uuid.uuid4().hex[:12]
+    written = new_path(target, f"_written-{name}")
+    df.write.partitionBy(column).format(fmt).save(written.toString())
+    if shown:
+        aside = new_path(target, f"_replaced/{name}")
+        fs.mkdirs(aside)
+        _move(fs, shown, aside, new_path)
+    new = [s.getPath() for s in fs.listStatus(written)]
+    _move(fs, [p for p in new if p.getName().startswith(f"{column}=")], target, new_path)
+
+
+def _move(fs, folders: list, to, new_path) -> None:
+    for folder in folders:
+        if not fs.rename(folder, new_path(to, folder.getName())):
+            raise OSError(f"cannot move {folder} to {to}")
 
 
 def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet", column: str = "iteration") -> DataFrame:
-    """Read the last complete output back; a filter on ``column`` reads no other iteration's files."""
-    run = _latest_run(spark, path)
-    while run > 0 and not path_exists(spark, f"{path}/run={run}/_SUCCESS"):
-        run -= 1
-    df = spark.read.format(fmt).load(f"{path}/run={max(run, 0)}")
+    """Read the output back; a filter on ``column`` reads no other iteration's files."""
+    df = spark.read.format(fmt).load(path)
     return df.withColumn(column, F.col(column).cast("int"))

@@ -1,5 +1,6 @@
 """Payload rules, ties of distances, tables in folders and jobs that go on after a stop."""
 
+import datetime as dt
 import json
 
 import numpy as np
@@ -10,7 +11,7 @@ from clusterframe.functions.vectors import nearest_center, nearest_rows
 from clusterframe.operators import evaluate, kmeans
 from clusterframe.plans import streams
 from clusterframe.sources.tables import read_table
-from clusterframe.streaming.feed import read_payload
+from clusterframe.streaming.feed import earliest_arrivals, parsed_events, read_payload
 
 CM = {"sepal_length": 51, "sepal_width": 3.5, "petal_length": 1.4, "petal_width": 0.2}
 
@@ -50,6 +51,8 @@ def test_payload_rules(payload, expected):
         (0.5000000001, [0.0, 1.0], 1),
         (0.5, [0.0, 1.0], 0),
         ((0.1 + 0.2 + 0.7) / 2, [0.0, 0.7 + 0.2 + 0.1], 0),
+        (1_700_000_170.0, [1_700_000_000.0, 1_700_000_200.0], 1),
+        (1_000_000.06, [1_000_000.0, 1_000_000.1], 1),
     ],
 )
 def test_ties_at_any_magnitude(spark, x, centers, cluster):
@@ -87,3 +90,25 @@ def test_folder_table_and_restart(spark, small, tmp_path):
     assert resumed.count() == whole.count() and resumed.exceptAll(whole).count() == 0
     set_aside = spark.read.parquet(f"{tmp_path}/work/quarantine")
     assert set_aside.count() == whole.where("not valid").count() > 0
+
+
+def test_online_model_goes_on_after_a_stop_within_a_day(spark, small, tmp_path):
+    feed = read_table(spark, small, "reading_stream")
+    first = feed.agg(F.date_trunc("day", F.min("arrival_time"))).head()[0]
+    feed = feed.where(F.col("arrival_time") < F.lit(first + dt.timedelta(days=6)))
+    before = F.col("arrival_time") < F.lit(first + dt.timedelta(days=3, hours=12))
+    for name, rows in (("stopped", feed.where(before)), ("whole", feed)):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}/reading_stream.parquet")
+        read_table(spark, small, "start_centers").write.parquet(f"{tmp_path}/{name}/start_centers.parquet")
+    # What was delivered last comes once more after the stop.
+    last = feed.where(before).orderBy(F.desc("arrival_time")).limit(2).withColumn("arrival_time", F.lit(first + dt.timedelta(days=3, hours=12)))
+    feed.where(~before).union(last).coalesce(1).write.parquet(f"{tmp_path}/stopped/resumed_stream.parquet")
+    whole = {r["cluster"]: r for r in streams.stream_online_kmeans(spark, f"{tmp_path}/whole").collect()}
+    resumed = streams.online_kmeans_restart(spark, f"{tmp_path}/stopped").collect()
+    for row in resumed:
+        assert row["center"] == pytest.approx(whole[row["cluster"]]["center"])
+        assert row["weight"] == pytest.approx(whole[row["cluster"]]["weight"])
+        assert row["n_events"] == whole[row["cluster"]]["n_events"]
+    known = feed.where(before).select("event_id").distinct()
+    new = parsed_events(earliest_arrivals(feed.join(known, "event_id", "left_anti"))).where("valid").count()
+    assert sum(r["n_new_events"] for r in resumed) == new > 0

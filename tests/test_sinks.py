@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clusterframe.plans import standard
 from clusterframe.sources.csv import write_csv
 from clusterframe.sources.resumable import is_complete, read_iterations, write_missing
 from clusterframe.sources.snapshots import read_snapshots, write_snapshots
@@ -25,6 +26,24 @@ def test_writing_twice_equals_writing_once(spark):
     assert back.where(F.col("iteration") == 1).count() == 5
     write_snapshots(_rows(spark, [2]), path)
     assert {r[0] for r in read_snapshots(spark, path).select("iteration").collect()} == {2}
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_snapshots_keep_out_of_other_folders(spark):
+    path = tempfile.mkdtemp(prefix="sink-")
+    _rows(spark, [0]).write.parquet(f"{path}/table")
+    with pytest.raises(ValueError, match="holds more"):
+        write_snapshots(_rows(spark, [0]), path)
+    assert spark.read.parquet(f"{path}/table").count() == 5
+
+
+def test_history_of_a_shorter_fit_leaves_no_later_iteration(spark, small, monkeypatch):
+    out = tempfile.mkdtemp(prefix="history-")
+    longer = standard.fit_history_table(spark, small, out).agg(F.max("iteration")).head()[0]
+    monkeypatch.setattr(standard, "MAX_ITER", 2)
+    monkeypatch.setattr("clusterframe.plans.common.MAX_ITER", 2)
+    assert standard.fit_history_table(spark, small, out).agg(F.max("iteration")).head()[0] == 2 < longer
+    assert spark.read.parquet(f"{out}/history").agg(F.max("iteration")).head()[0] == 2
 
 
 def test_write_missing_keeps_complete_outputs(spark):
