@@ -1,6 +1,7 @@
 """Nearest neighbours, language identification and toxicity: recall and held-out accuracy."""
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -101,11 +102,22 @@ def test_toxicity_late_in_a_long_run():
     model = toxicity.train([made_up(r, y) for y in labels], labels)
     clean = [joint.join(made_up(r, 0).split()[:20]) for joint in ("", ".") for _ in range(20)]
     insulting = [text + "grumpfy.grumpfer_grumpfishgrumpfling" + text for text in clean]
-    logits = toxicity.subwords.WordLogits(model)
-    scores = [toxicity.text_score(x, model.bias) for x in logits.of(clean + insulting, distinct=True)]
+    scores = model.scores(clean + insulting)
     assert sum(s < 0.5 for s in scores[:40]) >= 38 and sum(s >= 0.5 for s in scores[40:]) >= 38
 
 
+def test_toxicity_of_held_out_and_of_long_clean_texts(spark, data_dir):
+    """Labelled texts that the model has not seen, and clean ones of them put together to thousands of words."""
+    known = jobs.labelled_documents(spark, f"{data_dir}/sf0.1").toPandas().dropna()
+    held_out = known["doc_id"].map(lambda i: zlib.crc32(str(i).encode()) % 5 == 0)
+    model = toxicity.train(known["text"][~held_out].tolist(), known["toxic"][~held_out].astype(int).tolist())
+    toxic, clean = (known["text"][held_out & (known["toxic"] == y)].tolist() for y in (1, 0))
+    assert np.mean(np.array(model.scores(toxic)) >= 0.5) >= 0.85
+    assert np.mean(np.array(model.scores(clean)) >= 0.5) <= 0.01
+    joined = [" ".join(clean[i : i + n]) for n in (20, 50) for i in range(0, len(clean), n)]
+    assert max(map(len, joined)) > 50_000 and max(model.scores(joined)) < 0.5
+
+
 def test_dropping_toxic_rows_needs_no_unique_ids(spark):
     """The insult and all texts are made up for the test."""
     model = toxicity.train(["mild words here", "grumpf grumpfy grumpfer"] * 40, [0, 1] * 40)
