@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, before = stage(edges, "edges"), None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+        # Written before it is joined, so that Spark can split a node with very many edges.
+        least = stage(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root")), "least")
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("root"))
+        edges = stage(edges, "edges")
+        least = stage(edges.groupBy("a").agg(F.min("b").alias("root")), "least")
         linked = edges.join(least, "a")
         edges = linked.select("b", "root").where("b != root").union(linked.select("a", "root")).distinct()
         edges = stage(edges.toDF("a", "b"), "edges")

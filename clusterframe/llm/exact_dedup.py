@@ -21,8 +21,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
     text_sha256 of the normalised text.  Empty and null texts are one group; an
     empty table gives no row.
 
-    Normalised texts are dealt by sampled ranges of (text, doc_id), so even a text
-    that fills a third of the table is spread over many tasks.  Each task sorts
+    Normalised texts are dealt by sampled ranges of (beginning, doc_id), so even a text
+    that fills a third of the table is spread over many tasks, and only short
+    beginnings are sampled.  Each task sorts
     its range, which puts equal texts next to each other, and reduces neighbours
     that are equal in full to one row; only those rows are shuffled again, to join
     groups that ranges have split.  The result returns to the rows by hash, a
@@ -31,7 +32,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     text = normalised("text")
     digest = F.sha2(text.cast("binary"), 256).alias("text_sha256")
     length = F.char_length(F.coalesce("text", F.lit("")))
-    ranged = docs.select("doc_id", text.alias("norm"), length.alias("length")).repartitionByRange("norm", "doc_id")
+    ranged = docs.select("doc_id", text.alias("norm"), length.alias("length"))
+    ranged = ranged.repartitionByRange(F.substring("norm", 1, 40), "doc_id")
     best = F.max(F.struct("length", (-F.col("doc_id")).alias("last"))).alias("best")
     groups = ranged.groupBy("norm").agg(best, F.count(F.lit(1)).alias("group_size"))
     groups = groups.select(
@@ -51,9 +53,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     The row with most characters stays, then the one with the smallest doc_id.  It
     is carried through the grouping whole, not found again by its doc_id, which
-    may be null or repeated.  Every task first reduces its own rows to one per
-    text, so a large group is spread like the table.
+    may be null or repeated.  Rows are dealt by ranges and compared as in
+    ``find_copies``: every task first reduces its own rows to one per text.
     """
     rank = F.struct(F.char_length(F.coalesce("text", F.lit(""))), -F.col("doc_id"))
-    groups = docs.groupBy(normalised("text").alias("norm")).agg(F.max_by(F.struct("*"), rank).alias("best"))
+    ranged = docs.repartitionByRange(F.substring(normalised("text"), 1, 40), "doc_id")
+    groups = ranged.groupBy(normalised("text").alias("norm")).agg(F.max_by(F.struct("*"), rank).alias("best"))
     return groups.select("best.*")

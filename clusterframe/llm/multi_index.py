@@ -125,19 +125,25 @@ def nearest(
 
     def best(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        found = found.sort_values("cell")
         held = np.array(found["embedding"].tolist(), np.float64).reshape(-1, size)
         ids, cells = found["vec_id"].to_numpy(), found["cell"].to_numpy()
-        for i in range(0, len(asked) if len(found) else 0, 200):
-            some = asked.iloc[i : i + 200]
-            near = np.array(some["embedding"].tolist(), np.float64) @ held.T
-            for query_id, vector, visited, scores in zip(some["vec_id"], some["embedding"], some["visited"], near):
-                cell_visited = np.unpackbits(np.frombuffer(visited, np.uint8)).astype(bool)
-                places = np.flatnonzero(cell_visited[cells] & (ids != query_id))
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        for i in range(0, len(asked) if len(found) else 0, 500):
+            some = asked.iloc[i : i + 500]
+            vectors = np.array(some["embedding"].tolist(), np.float64)
+            visited = np.array([np.unpackbits(np.frombuffer(v, np.uint8)) for v in some["visited"]], bool)
+            near = np.full((len(some), len(held)), -np.inf)
+            for start, stop in zip(starts, [*starts[1:], len(held)]):
+                visitors = np.flatnonzero(visited[:, cells[start]])  # only these are scored against the cell
+                near[visitors, start:stop] = vectors[visitors] @ held[start:stop].T
+            for query_id, vector, scores in zip(some["vec_id"], vectors, near):
+                places = np.flatnonzero((scores > -np.inf) & (ids != query_id))
                 if len(places) > k:
                     least = np.partition(scores[places], -k)[-k]
                     places = places[scores[places] >= least - 1e-9 * abs(least)]
                 # Summed row by row, so that equal vectors get equal scores.
-                exact = (held[places] * np.asarray(vector, np.float64)).sum(1)
+                exact = (held[places] * vector).sum(1)
                 order = np.lexsort((ids[places], -exact))[:k]
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[places][order], "score": exact[order]}))
         return pd.concat(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})

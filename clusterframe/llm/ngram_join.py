@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.llm.components import connected_components
+from clusterframe.llm.row_filters import part_likely
 from clusterframe.llm.word_hashes import WordHashes, mix, windows
 from clusterframe.session import stage
 
@@ -156,12 +157,14 @@ def similar_documents(
     texts = known.agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"))
 
     steps = texts.select("text_id", "key", "copies", F.inline("paths"))
-    crowds = steps.groupBy("first").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # Counts are written before they are joined: Spark splits a common key between two tables, not beside an aggregate.
+    crowds = stage(steps.groupBy("first").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "crowds")
     ends = F.when(F.col("size") <= small, F.array("first")).otherwise(F.col("ends"))
     ends = steps.join(crowds, "first").select("text_id", "key", "copies", F.explode(ends).alias("bucket")).distinct()
-    sizes = ends.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    ends = stage(ends, "buckets")
+    sizes = stage(ends.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket-sizes")
     meetings = F.collect_list(F.struct("bucket", "size")).alias("meetings")
-    routes = ends.join(sizes, "bucket").groupBy("text_id", "key", "copies").agg(meetings)
+    routes = stage(ends.join(sizes, "bucket").groupBy("text_id", "key", "copies").agg(meetings), "routes")
 
     def with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -174,7 +177,8 @@ def similar_documents(
             yield table.filter(same)
 
     schema = "text_id bigint, copies bigint, meetings array<struct<bucket: bigint, size: bigint>>, grams binary"
-    met = docs.select("doc_id", "text").join(routes, F.col("doc_id") == F.col("text_id"))
+    met, _ = part_likely(docs.select("doc_id", "text"), [F.col("doc_id")], routes.select("text_id"))
+    met = met.join(routes, F.col("doc_id") == F.col("text_id"))
     met = met.select("text_id", "text", "key", "copies", "meetings").mapInArrow(with_grams, schema)
     met = met.select("*", F.col("meetings.bucket").alias("buckets"), F.inline("meetings"))
     blocks = F.ceil(F.col("size") / block).cast("int")
@@ -221,16 +225,28 @@ def similar_documents(
     )
 
 
-def drop_similar(docs: DataFrame, **how: float) -> DataFrame:
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row of a written table as ``row``, with a number by file and place as ``row_id``: the same whenever it is read."""
+    file = F.col("_metadata.file_path")
+    files = sorted(r[0] for r in docs.select(file.alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number bigint, file string")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), file.alias("file"), F.col("_metadata.row_index").alias("place"))
+    return rows.join(F.broadcast(numbers), "file").select("row", F.expr("shiftleft(number, 38) + place").alias("row_id"))
+
+
+def drop_similar(docs: DataFrame, written: bool = False, **how: float) -> DataFrame:
     """``docs`` with one document of every class of ``similar_documents``, the smallest doc_id; all columns kept.
 
-    Rows are told apart by a number of their own, since a doc_id may be null (such
-    a row stays only if its whole class has none) or repeated.
+    Rows are told apart by their place in the files, since a doc_id may be null (such
+    a row stays only if its whole class has none) or repeated.  ``written`` says that
+    ``docs`` is a Parquet table as it was read; anything else is written first.
     """
-    rows = stage(docs.withColumn("_row_id", F.monotonically_increasing_id()), "numbered-rows")
-    classes = similar_documents(rows.select(F.col("_row_id").alias("doc_id"), "text"), **how).where("n_links > 0")
-    classes = classes.select(F.col("doc_id").alias("_row_id"), "class_id")
-    linked = stage(rows.select("_row_id", "doc_id").join(classes, "_row_id"), "linked-rows")
-    first = F.min_by("_row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "_row_id")).alias("_row_id")
-    others = linked.join(linked.groupBy("class_id").agg(first), "_row_id", "left_anti").select("_row_id")
-    return rows.join(others, "_row_id", "left_anti").drop("_row_id")
+    rows = _numbered(docs if written else stage(docs, "rows"))
+    classes = similar_documents(rows.select(F.col("row_id").alias("doc_id"), "row.text"), **how).where("n_links > 0")
+    classes = stage(classes.select(F.col("doc_id").alias("row_id"), "class_id"), "classes")
+    linked = stage(rows.select("row_id", "row.doc_id").join(classes, "row_id"), "linked-rows")
+    first = F.min_by("row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("row_id")
+    others = linked.join(linked.groupBy("class_id").agg(first), "row_id", "left_anti").select("row_id")
+    others = stage(others, "similar-rows")
+    likely, rest = part_likely(rows, [F.col("row_id")], others)
+    return likely.join(others, "row_id", "left_anti").select("row").union(rest.select("row")).select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clusterframe.llm.fm_index import repeated_windows
+from clusterframe.llm.row_filters import part_likely
 from clusterframe.llm.word_hashes import windows, word_numbers
 from clusterframe.session import stage
 
@@ -89,7 +90,8 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
     anchors = anchors.select("doc_id", "text_hash", F.explode(F.array_distinct("anchors")).alias("anchor"))
     seen = anchors.join(times, "anchor").groupBy("doc_id", "text_hash")
     crowded = F.collect_set(F.when(F.col("times") > crowd, F.col("anchor"))).alias("crowded")
-    seen = seen.agg(F.collect_set("anchor").alias("anchors"), crowded)
+    seen = stage(seen.agg(F.collect_set("anchor").alias("anchors"), crowded), "shared-anchors")
+    likely, _ = part_likely(texts, [F.col("doc_id"), F.col("text_hash")], seen.select("doc_id", "text_hash"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "text_hash", "start", "anchor", "piece", "words"]
@@ -113,7 +115,7 @@ def repeated_passages(docs: DataFrame, width: int = 35, crowd: int = 20_000, sha
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     schema = "doc_id bigint, text_hash bigint, start bigint, anchor bigint, piece bigint, words binary"
-    held = stage(_same_row(texts, seen).where("anchors is not null").mapInArrow(cut, schema), "pieces")
+    held = stage(_same_row(likely, seen).where("anchors is not null").mapInArrow(cut, schema), "pieces")
     distinct = held.groupBy("anchor", "piece").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("times"))
     total = held.agg(F.sum(F.length("words")) / 8).head()[0] or 0
 
@@ -158,7 +160,10 @@ def _without_repeats(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["row", "n_words", "n_removed", "kept"])
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    joined = _same_row(rows, repeated_passages(docs, width)).select("row", "passages")
+    found = stage(repeated_passages(docs, width), "passages")
+    likely, rest = part_likely(rows, [F.col("doc_id"), F.col("text_hash")], found.select("doc_id", "text_hash"))
+    none = F.lit(None).cast(found.schema["passages"].dataType).alias("passages")
+    joined = _same_row(likely, found).select("row", "passages").union(rest.select("row", none))
     schema = StructType().add("row", docs.schema).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.mapInArrow(cut, schema)
 

@@ -31,6 +31,23 @@ def test_nearest_recall_and_ties(spark):
     assert hits >= 0.9 * 750 and len(found) == 750
 
 
+def test_nearest_recall_on_embeddings(spark, data_dir):
+    """Against every inner product, with the parameters of the job."""
+    base = f"{data_dir}/sf0.1"
+    table = multi_index.usable(read_table(spark, base, "embeddings"), 64).select("vec_id", "embedding").toPandas()
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].tolist(), float)
+    found = {}
+    for row in jobs.nearest_embeddings(spark, base).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    hits = total = 0
+    for query in np.flatnonzero(ids % 20 == 0):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        best = set(ids[np.lexsort((ids, -scores))[:20]].tolist())
+        hits, total = hits + len(best & found[ids[query]]), total + 20
+    assert hits >= 0.9 * total
+
+
 def test_nearest_few_or_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0])], "vec_id bigint, embedding array<float>")
     found = multi_index.nearest(table, table.where("vec_id = 0"), size=2).collect()
