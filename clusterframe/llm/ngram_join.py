@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,6 +226,14 @@ def similar_documents(
     )
 
 
+def has_places(docs: DataFrame) -> bool:
+    """Whether the rows of ``docs`` still know their place in the files they come from."""
+    try:
+        return bool(docs.select("_metadata.file_path", "_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Every row of a written table as ``row``, with a number by file and place as ``row_id``: the same whenever it is read."""
     file = F.col("_metadata.file_path")
