@@ -26,8 +26,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every class whose word 5-grams are alike by 0.8 or more."""
-    return ngram_join.drop_similar(docs, written=True)
+    """One document of every class whose word 5-grams are alike by 0.8 or more.
+
+    Documents read from files are told apart by their place in them; others are written first.
+    """
+    return ngram_join.drop_similar(docs, written=ngram_join.has_places(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
