@@ -51,7 +51,8 @@ def _batches(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     """Counts by language as record batches; ``counts`` is empty afterwards."""
     for lang, own in counts.items():
         phrases = pa.array(list(own), pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), phrases, pa.array(list(own.values()))], ["lang", "phrase", "times"])
+        columns = [pa.array([lang] * len(own), pa.string()), phrases, pa.array(list(own.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "times"])
     counts.clear()
 
 
