@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clusterframe.operators.medians import exact_medians
-from clusterframe.plans import evaluation, quality, standard, upkeep
+from clusterframe.plans import evaluation, quality, standard, upkeep, variants
 from clusterframe.plans.common import standard_run
 from clusterframe.sources.tables import read_table
 from clusterframe.streaming.feed import earliest_arrivals, parsed_events
@@ -134,3 +134,16 @@ def test_label_history_ends_with_todays_labels(spark, small):
                 counts.update(points=1, labelled=name is not None, correct=name is not None and name == names[cluster])
         assert (row["n_points"], row["n_labelled"], row["n_correct"]) == (counts["points"], counts["labelled"], counts["correct"])
     assert len(months) == (months[-1]["month"].year - months[0]["month"].year) * 12 + months[-1]["month"].month - months[0]["month"].month + 1
+
+
+def test_rejected_runs_are_reported(spark, small, tmp_path):
+    variants.configured_runs_fit(spark, small, f"{tmp_path}/rejected")
+    assert {r["run_name"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/rejected").collect()} == {
+        "ragged_k2": "a given center has the wrong length"
+    }
+
+
+def test_sample_keeps_its_fraction(spark, small):
+    rows = variants.sampled_kmeans_fit(spark, small, 0.3).collect()
+    share = sum(r["n_sample_points"] for r in rows) / standard_run(spark, small, keep=()).points.count()
+    assert len(rows) == 3 and abs(share - 0.3) < 0.06 and {r["sample_fraction"] for r in rows} == {0.3}
