@@ -40,7 +40,6 @@ def test_snapshots_keep_out_of_other_folders(spark):
 def test_history_of_a_shorter_fit_leaves_no_later_iteration(spark, small, monkeypatch):
     out = tempfile.mkdtemp(prefix="history-")
     longer = standard.fit_history_table(spark, small, out).agg(F.max("iteration")).head()[0]
-    monkeypatch.setattr(standard, "MAX_ITER", 2)
     monkeypatch.setattr("clusterframe.plans.common.MAX_ITER", 2)
     assert standard.fit_history_table(spark, small, out).agg(F.max("iteration")).head()[0] == 2 < longer
     assert spark.read.parquet(f"{out}/history").agg(F.max("iteration")).head()[0] == 2
