@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent, after trimming.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, fraction and exponent, white space around it allowed.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -16,16 +17,23 @@ def parse_decimal(text: Column) -> Column:
     exponent is read as such ('5.10' and '5.1e0' give 5.1); the words 'NaN' and
     'Infinity' give NaN and +infinity; anything else ('5,1', '5.1 cm', words,
     empty text) and null give null.
+
+    One pattern search and one cast read a number; the cast itself ignores white
+    space around it.  Only other texts are trimmed.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    word = F.btrim(text, F.lit(WHITE_SPACE))
     return (
-        F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-        .when(trimmed == F.lit("NaN"), F.lit(float("nan")))
-        .when(trimmed == F.lit("Infinity"), F.lit(float("inf")))
+        F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        .when(word == F.lit("NaN"), F.lit(float("nan")))
+        .when(word == F.lit("Infinity"), F.lit(float("inf")))
         .otherwise(F.lit(None).cast("double"))
     )
 
 
 def is_finite(x: Column) -> Column:
-    """True for a non-null double that is neither NaN nor infinite."""
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    """True for a non-null double that is neither NaN nor infinite.
+
+    NaN is above infinity in Spark's order, so one comparison tells; ``x`` stands
+    here once, since filters evaluate it wherever it stands.
+    """
+    return F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterframe.functions.labels import label_key
+from clusterframe.session import stage
 
 
 def class_list(classes: DataFrame, scheme: str) -> list[str | None]:
@@ -66,14 +67,14 @@ def with_label_key(df: DataFrame, label_col: str = "species", out: str = "specie
                    max_labels: int = 100_000) -> DataFrame:
     """Adds ``out``: the cleaned, lower-cased ``label_col``.
 
-    Labels repeat heavily, so the distinct raw labels are cleaned once and
-    joined back with a broadcast; the broadcast is used only when the count of
+    Labels repeat heavily, so the distinct raw labels are cleaned once, kept as a
+    small table and joined back with a broadcast; the broadcast is used only when the count of
     distinct labels is at most ``max_labels``, otherwise every row is cleaned.
     """
     labels = df.select(label_col).where(F.col(label_col).isNotNull()).distinct()
     if labels.count() > max_labels:
         return df.withColumn(out, label_key(F.col(label_col)))
-    mapping = labels.select(label_col, label_key(F.col(label_col)).alias(out))
+    mapping = stage(labels.select(label_col, label_key(F.col(label_col)).alias(out)), "labels")
     return df.join(F.broadcast(mapping), label_col, "left")
 
 

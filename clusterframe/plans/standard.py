@@ -166,26 +166,26 @@ def _checked(spark: SparkSession, base: str, scheme: str = "field3", extra=()):
     pts = with_label_key(run.points)
     rows = replay(pts, run.fit.history, keep=("reading_id", "species_key", *extra))
     pred = predicted_label(F.col("cluster"), names)
-    return names, rows.withColumn("predicted_label", pred).withColumn(
+    return names, run.fit, rows.withColumn("predicted_label", pred).withColumn(
         "correct", correct_label(F.col("species_key"), F.col("predicted_label"))
     )
 
 
 def name_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Replay rows with the class named for their cluster by position."""
-    _, rows = _checked(spark, base)
+    _, _, rows = _checked(spark, base)
     return rows.select("iteration", "reading_id", "cluster", "predicted_label")
 
 
 def check_labels(spark: SparkSession, base: str) -> DataFrame:
     """Per row and iteration: does the cleaned species equal the named class?"""
-    _, rows = _checked(spark, base)
+    _, _, rows = _checked(spark, base)
     return rows.select("iteration", "reading_id", "predicted_label", "correct")
 
 
 def label_matches_by_iteration(spark: SparkSession, base: str) -> DataFrame:
     """Per iteration: points, labelled points and points in the class named for their cluster."""
-    names, rows = _checked(spark, base)
+    names, _, rows = _checked(spark, base)
     labelled = class_of(F.col("species_key"), names).isNotNull()
     return rows.groupBy("iteration").agg(
         F.count(F.lit(1)).alias("n_points"),
@@ -202,7 +202,7 @@ def pair_points(spark: SparkSession, base: str) -> DataFrame:
 
 def check_points(spark: SparkSession, base: str) -> DataFrame:
     """Matched and mismatched rows on the first two features, per iteration."""
-    _, rows = _checked(spark, base, extra=("features",))
+    _, _, rows = _checked(spark, base, extra=("features",))
     return check_points_rows(rows)
 
 
@@ -219,10 +219,10 @@ def replay_readings_snapshots(spark: SparkSession, base: str, out: str | None =
     iteration.  Replay is a map over the staged points, so each output re-derives
     it from one scan instead of caching n(T+1) rows.
     """
-    _, rows = _checked(spark, base, extra=("features",))
+    _, fit, rows = _checked(spark, base, extra=("features",))
     out = out or scratch_path(spark, "replay")
-    write_snapshots(pair_rows(rows, MEASUREMENTS), f"{out}/pair_points")
-    write_snapshots(check_points_rows(rows), f"{out}/check_points")
+    write_snapshots(pair_rows(rows, MEASUREMENTS), f"{out}/pair_points", iterations=range(fit.n_iter + 1))
+    write_snapshots(check_points_rows(rows), f"{out}/check_points", iterations=range(fit.n_iter + 1))
     return rows.groupBy("iteration", "cluster").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count(F.when(F.col("correct"), 1)).alias("n_correct"),
@@ -232,9 +232,9 @@ def replay_readings_snapshots(spark: SparkSession, base: str, out: str | None =
 
 def snapshot_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replay rows written one folder per iteration, then read back."""
-    rows = replay_assignments(spark, base)
+    run, rows = _replay_run(spark, base, point_cols=())
     out = out or scratch_path(spark, "snapshots")
-    write_snapshots(rows, out)
+    write_snapshots(rows, out, iterations=range(run.fit.n_iter + 1))
     return read_snapshots(spark, out).select("iteration", "reading_id", "cluster", "sq_dist")
 
 

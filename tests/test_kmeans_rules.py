@@ -144,3 +144,21 @@ def test_many_fits_match_single_fits(spark):
     for k in (1, 2, 3):
         one = km.fit(df, k=k, tol=0.01, init=[[float(v)] for v in [0, 2, 4][:k]])
         assert many[k].history == one.history
+
+
+def test_replay_arithmetic_does_not_grow_with_the_snapshots(spark):
+    df = pts(spark, [0, 2, 4, 10, 16])
+    few, many = (replay(df, [[[float(t)], [t + 9.0]] for t in range(n)]) for n in (3, 30))
+    few_plan, many_plan = (rows._jdf.queryExecution().optimizedPlan().toString() for rows in (few, many))
+    assert few_plan.count("SQRT") == many_plan.count("SQRT") > 0
+    assert many.where("iteration = 29").count() == 5
+
+
+def test_models_of_different_sizes_share_a_scan(spark):
+    df = pts(spark, [0, 2, 4, 10, 16])
+    specs = {k: km.ModelSpec(init=[[float(v)] for v in [0, 4, 16][:k]]) for k in (1, 2, 3)}
+    rows = km.multi_assign(df, specs, {k: s.init for k, s in specs.items()}, keep=("reading_id",)).collect()
+    got = {(r["model"], r["reading_id"]): (r["cluster"], r["sq_dist"]) for r in rows}
+    assert [got[0, i] for i in range(5)] == [(0, 0), (0, 4), (0, 16), (0, 100), (0, 256)]
+    assert [got[1, i] for i in range(5)] == [(0, 0), (0, 4), (1, 0), (1, 36), (1, 144)]
+    assert [got[2, i] for i in range(5)] == [(0, 0), (0, 4), (1, 0), (1, 36), (2, 0)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clusterframe.functions.labels import label_key
 from clusterframe.functions.numbers import parse_decimal
+from clusterframe.operators.points import MEASUREMENTS, readings_points
 from clusterframe.operators.quality import quarantine
 from clusterframe.streaming.feed import parse_payload
 
@@ -25,6 +26,14 @@ def test_parse_decimal(spark):
             assert value == want, text
 
 
+def test_points_read_each_measurement_once_to_check_and_once_to_keep(spark):
+    raw = spark.createDataFrame([(1, "5.1", " 3.5\t", "1.4", "2e-1"), (2, "1e999", "1", "1", "1"), (3, "NaN", "1", "1", "1")],
+                                ["reading_id", *MEASUREMENTS])
+    points = readings_points(raw, keep=())
+    assert [tuple(r) for r in points.collect()] == [(1, [5.1, 3.5, 1.4, 0.2])]
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2 * len(MEASUREMENTS)
+
+
 def test_label_key(spark):
     # Variants of one invented species name: case, padding, no-break space, decomposed accent.
     names = ["Cérvanthe minor", "  CÉRVANTHE   minor ", "Cérvanthe minor", "cérvanthe minor\t"]

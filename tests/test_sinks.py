@@ -29,6 +29,14 @@ def test_writing_twice_equals_writing_once(spark):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_iterations_written_one_by_one_equal_one_write(spark):
+    path = tempfile.mkdtemp(prefix="sink-") + "/out"
+    write_snapshots(_rows(spark, [0, 1, 2, 3]), path)
+    write_snapshots(_rows(spark, [0, 1, 2]), path, iterations=range(3))
+    back = read_snapshots(spark, path).select("iteration", "reading_id", "v").collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, _rows(spark, [0, 1, 2]).collect()))
+
+
 def test_snapshots_keep_out_of_other_folders(spark):
     path = tempfile.mkdtemp(prefix="sink-")
     _rows(spark, [0]).write.parquet(f"{path}/table")
