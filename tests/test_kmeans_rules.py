@@ -162,3 +162,5 @@ def test_models_of_different_sizes_share_a_scan(spark):
     assert [got[0, i] for i in range(5)] == [(0, 0), (0, 4), (0, 16), (0, 100), (0, 256)]
     assert [got[1, i] for i in range(5)] == [(0, 0), (0, 4), (1, 0), (1, 36), (1, 144)]
     assert [got[2, i] for i in range(5)] == [(0, 0), (0, 4), (1, 0), (1, 36), (2, 0)]
+    costs = km.final_costs(df, specs, {k: s.init for k, s in specs.items()})
+    assert costs == {1: {0: (5, 376)}, 2: {0: (2, 4), 1: (3, 180)}, 3: {0: (2, 4), 1: (2, 36), 2: (1, 0)}}
