@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterframe.operators.kmeans import KMeansFit, fit
 from clusterframe.operators.labels import class_list
-from clusterframe.operators.points import readings_points
+from clusterframe.operators.points import MEASUREMENTS, join_features, readings_points, split_features
 from clusterframe.session import stage
 from clusterframe.sources.tables import read_table
 
@@ -23,7 +23,9 @@ def raw_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def survey_points(spark: SparkSession, base: str, keep=("species",)) -> DataFrame:
     """Staged points of the survey: ``reading_id, features`` plus ``keep``."""
-    return stage(readings_points(raw_readings(spark, base), keep=keep), "points")
+    points = readings_points(raw_readings(spark, base), keep=keep)
+    split = stage(split_features(points, len(MEASUREMENTS)), "points")
+    return join_features(split, points.columns, len(MEASUREMENTS))
 
 
 def classes(spark: SparkSession, base: str, scheme: str) -> list[str | None]:

@@ -84,3 +84,9 @@ def test_parse_payload(spark):
     for (payload, want), row in zip(cases, got):
         expected = (None, want) if isinstance(want, str) else (want, None)
         assert (row["p"]["features"], row["p"]["reason"]) == expected, payload
+
+
+def test_points_parse_each_measurement_once(spark):
+    raw = spark.createDataFrame([(1, "5.1", "3", "1", "0")], ["reading_id", *MEASUREMENTS])
+    plan = readings_points(raw, keep=())._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"RLIKE({name}#") for name in MEASUREMENTS] == [1, 1, 1, 1]
