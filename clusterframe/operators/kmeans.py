@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterframe.functions.vectors import nearest_center, nearest_rows, seed_order_key, sq_distance
+from clusterframe.functions.vectors import UNROLL_LIMIT, nearest_center, nearest_rows, seed_order_key, sq_distance
+from clusterframe.operators.points import join_features, split_features
 from clusterframe.operators.replay import assign_each
 from clusterframe.session import cached, stage
 
@@ -261,8 +262,8 @@ def fit(
     ``points`` must hold validated vectors (see ``operators.points``).  Unless
     ``staged`` says the input is already a written table, the needed columns are
     staged to the shared folder first so that iterations re-read them instead of
-    recomputing the input plan; during the loop the feature column is also
-    kept in executor memory.
+    recomputing the input plan; during the loop the features are also kept in
+    executor memory, as plain columns unless the vectors are wide.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -273,7 +274,11 @@ def fit(
         centers = check_centers(init)
     history = [centers]
     shifts: list[float] = []
-    with cached(src.select(features_col)) as data:
+    dim, data = len(centers[0]), src.select(features_col)
+    plain = len(centers) * dim <= UNROLL_LIMIT
+    with cached(split_features(data, dim, features_col) if plain else data) as data:
+        if plain:
+            data = join_features(data, [features_col], dim, features_col)
         while True:
             stats = lloyd_pass(data, centers, features_col)
             centers, shift = step(centers, stats)
