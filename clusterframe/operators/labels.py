@@ -71,7 +71,7 @@ def with_label_key(df: DataFrame, label_col: str = "species", out: str = "specie
     small table and joined back with a broadcast; the broadcast is used only when the count of
     distinct labels is at most ``max_labels``, otherwise every row is cleaned.
     """
-    labels = df.select(label_col).where(F.col(label_col).isNotNull()).distinct()
+    labels = stage(df.select(label_col).where(F.col(label_col).isNotNull()).distinct(), "raw-labels")
     if labels.count() > max_labels:
         return df.withColumn(out, label_key(F.col(label_col)))
     mapping = stage(labels.select(label_col, label_key(F.col(label_col)).alias(out)), "labels")
