@@ -81,7 +81,7 @@ def label_review_list(spark: SparkSession, base: str) -> DataFrame:
     """Readings that lie nearer to another species' mean than to that of their current label."""
     names = classes(spark, base, "field4")
     points = readings_points(raw_readings(spark, base), keep=())
-    keyed = with_label_key(points.join(apply_label_corrections(spark, base), "reading_id"))
+    keyed = with_label_key(stage(points.join(apply_label_corrections(spark, base), "reading_id"), "corrected"))
     keyed = keyed.withColumn("actual", class_of(F.col("species_key"), names)).where(F.col("actual").isNotNull())
     labelled = stage(keyed.select("reading_id", "features", "actual", "last_update_id"), "labelled")
     labels, centers = class_centers(labelled, names, len(MEASUREMENTS))
