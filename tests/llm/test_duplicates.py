@@ -83,6 +83,13 @@ def test_similar_documents(spark, limits):
     assert found == {i: (classes[i], len(links[i])) for i in range(len(rows))}
 
 
+def test_texts_are_compared_once_however_often_they_meet(spark):
+    members = {1: [10, 11], 2: [10, 11], 3: [10, 11, 12], 4: [12, 13], 5: [11, 10], 6: [14]}
+    rows = [(mark, bucket) for bucket, marks in members.items() for mark in marks]
+    found = ngram_join.distinct_buckets(spark.createDataFrame(rows, "mark bigint, bucket bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (3, 3), (4, 2)]
+
+
 def test_runs_suffice_where_one_text_contains_the_other():
     """A contained set of similarity 0.8 shares 1.6 of 2 draws; 4 runs would miss 1% of such pairs."""
     apart = 0.0
