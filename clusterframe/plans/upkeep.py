@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterframe.functions.numbers import is_finite, parse_decimal
+from clusterframe.functions.numbers import NOT_PLAIN, is_finite, parse_decimal
 from clusterframe.operators import kmeans as km
 from clusterframe.operators.evaluate import confusion, majority_naming
 from clusterframe.operators.labels import class_of, with_label_key
@@ -54,6 +55,36 @@ def feed_model_drift(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def in_centimetres(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``reading_id`` and for each measurement its value in cm, whether it has no unit, and what plain reading gives.
+
+    Each step uses columns of the one before, so no text is searched or parsed twice.
+    """
+    unit = r"(?i)\s*(cm|mm)\s*$"
+    odd = raw.select("*", *[F.col(n).rlike(NOT_PLAIN).alias(f"{n}_odd") for n in names])
+    parts = []
+    for name in names:
+        text, is_odd = F.col(name), F.col(f"{name}_odd")
+        bare = F.translate(F.regexp_replace(text, unit, ""), ",", ".")
+        parts.append(F.when(is_odd, bare).otherwise(text).alias(f"{name}_text"))
+        parts.append(F.when(is_odd, F.lower(F.regexp_extract(text, unit, 1))).when(~is_odd, "").alias(f"{name}_unit"))
+    split = odd.select("*", *parts)
+    read = []
+    for name in names:
+        read.append(parse_decimal(F.col(f"{name}_text")).alias(f"{name}_number"))
+        read.append(F.when(F.col(f"{name}_odd"), parse_decimal(F.col(name))).alias(f"{name}_as_typed"))
+    split = split.select("*", *read)
+    found = []
+    for name in names:
+        number = F.col(f"{name}_number")
+        value = F.when(F.col(f"{name}_unit") == "mm", number / 10).otherwise(number)
+        found.append(F.when(is_finite(value) & (value > 0), value).alias(f"{name}_cm"))
+        found.append((F.col(f"{name}_unit") == "").alias(f"{name}_bare"))
+        plain = F.when(F.col(f"{name}_odd"), F.col(f"{name}_as_typed")).otherwise(number)
+        found.append(plain.alias(f"{name}_plain"))
+    return split.select("reading_id", *found)
+
+
 def repair_measurements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Measurements of every reading in cm, those with a decimal comma, a unit or in millimetres recovered.
 
@@ -63,16 +94,7 @@ def repair_measurements(spark: SparkSession, base: str, out: str | None = None)
     ``out``, a new folder, gets the table.
     """
     raw = raw_readings(spark, base).select("reading_id", *MEASUREMENTS).distinct()
-    unit = r"(?i)\s*(cm|mm)\s*$"
-    read = {}
-    for name in MEASUREMENTS:
-        text = F.col(name)
-        number = parse_decimal(F.translate(F.regexp_replace(text, unit, ""), ",", "."))
-        value = F.when(F.lower(F.regexp_extract(text, unit, 1)) == "mm", number / 10).otherwise(number)
-        read[f"{name}_cm"] = F.when(is_finite(value) & (value > 0), value)
-        read[f"{name}_bare"] = ~text.rlike(unit)
-        read[f"{name}_plain"] = parse_decimal(text)
-    typed = stage(raw.select("reading_id", *[c.alias(n) for n, c in read.items()]), "typed")
+    typed = stage(in_centimetres(raw, MEASUREMENTS), "typed")
     pairs = F.inline(F.array(*[F.struct(F.lit(m).alias("feature"), F.col(f"{m}_cm").alias("value")) for m in MEASUREMENTS]))
     medians = {r["feature"]: r["median"] for r in exact_medians(stage(typed.select(pairs), "values"), "feature", "value").collect()}
     columns, repaired = [], []

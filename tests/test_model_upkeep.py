@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clusterframe.operators.medians import exact_medians
+from clusterframe.operators.points import MEASUREMENTS
 from clusterframe.plans import evaluation, quality, standard, upkeep, variants
 from clusterframe.plans.common import standard_run
 from clusterframe.sources.tables import read_table
@@ -71,6 +72,17 @@ def test_repaired_measurements(spark, tmp_path):
     assert [r["n_repaired"] for r in found] == repaired and {r["petal_width"] for r in found} == {None}
 
 
+def test_repair_searches_every_text_once_for_its_unit(spark):
+    schema = "reading_id bigint, " + ", ".join(f"{m} string" for m in MEASUREMENTS)
+    raw = spark.createDataFrame([(1, "5,1 CM", "35 mm ", "1.4", None)], schema)
+    typed = upkeep.in_centimetres(raw, MEASUREMENTS)
+    found = typed.head()
+    assert [found[f"{m}_cm"] for m in MEASUREMENTS] == [5.1, 3.5, 1.4, None]
+    assert [found[f"{m}_bare"] for m in MEASUREMENTS] == [False, False, True, None]
+    assert [found[f"{m}_plain"] for m in MEASUREMENTS] == [None, None, 1.4, None]
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == len(MEASUREMENTS)
+
+
 def test_refreshed_model_accounts_for_every_point(spark, small, tmp_path):
     rows = upkeep.refresh_survey_model(spark, small, out=f"{tmp_path}/refresh").collect()
     stored = spark.read.parquet(f"{tmp_path}/refresh/points")
