@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, white space around it allowed.
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-#: Finds what plain numbers lack; without it a cast alone tells whether a text is a number.
+#: Finds what texts of digits and points alone lack, such as a unit or a decimal comma.
 NOT_PLAIN = r"[^0-9.]"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -20,13 +20,12 @@ def parse_decimal(text: Column) -> Column:
     'Infinity' give NaN and +infinity; anything else ('5,1', '5.1 cm', words,
     empty text) and null give null.
 
-    Digits and points alone need a short search and a cast.  Other texts are held
-    against the whole pattern, and only those that it refuses are trimmed.
+    One pattern search and one cast read a number; the cast itself ignores white
+    space around it.  Only other texts are trimmed.
     """
     word = F.btrim(text, F.lit(WHITE_SPACE))
     return (
-        F.when(~text.rlike(NOT_PLAIN), text.try_cast("double"))
-        .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
         .when(word == F.lit("NaN"), F.lit(float("nan")))
         .when(word == F.lit("Infinity"), F.lit(float("inf")))
         .otherwise(F.lit(None).cast("double"))
